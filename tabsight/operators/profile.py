@@ -6,6 +6,7 @@ the small per-column results cached so one job does not recompute them.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -59,6 +60,12 @@ class TableProfile:
         self.spark = df.sparkSession
         self.order = S.row_order(df, leading_order)
 
+    def release(self) -> None:
+        """Unpersist cached per-column tables."""
+        for name in ("stats", "roles"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     @cached_property
     def meta(self) -> DataFrame:
         return C.column_meta(self.spark, self.scope, self.df)
@@ -118,3 +125,33 @@ class TableProfile:
                      "duplicate_rows", "row_count", "missing_cells", warnings.alias("warning_count"))
         score = R.quality_score_expr(F.col("missing_cell_pct"), F.col("duplicate_pct"), F.col("warning_count"))
         return q.withColumn("quality_score", score).withColumn("band", R.band_expr(F.col("quality_score")))
+
+
+_SHARED: dict = {}
+
+
+def _fingerprint(path: str):
+    try:
+        st = os.stat(path)
+        return (st.st_mtime_ns, st.st_size)
+    except OSError:
+        return None
+
+
+def shared_profile(spark, path: str, scope: str, leading_order: list[str], load) -> TableProfile:
+    """Session-wide profile of the table at ``path`` (recomputed when the files change)."""
+    key = (id(spark), path, scope, tuple(leading_order))
+    fp = _fingerprint(path)
+    hit = _SHARED.get(key)
+    if hit is not None and hit[0] == fp and fp is not None:
+        return hit[1]
+    prof = TableProfile(load(), scope, leading_order)
+    _SHARED[key] = (fp, prof)
+    return prof
+
+
+def clear_shared_profiles() -> None:
+    """Drop every shared profile and its cached tables."""
+    for _, prof in list(_SHARED.values()):
+        prof.release()
+    _SHARED.clear()

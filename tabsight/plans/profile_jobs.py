@@ -12,13 +12,23 @@ from tabsight.operators import cells as C
 from tabsight.operators import profile as P
 from tabsight.operators import roles as R
 from tabsight.operators import sequence as Q
-from tabsight.sources.tables import PROFILED_TABLES, ROW_ORDER, read_table
+from tabsight.sources.tables import PROFILED_TABLES, ROW_ORDER, read_table, table_path
 
 NUMERIC_DTYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
 
+def table_profile(spark: SparkSession, base_dir: str, table: str) -> P.TableProfile:
+    """Profile of one business table, shared by every job of the session.
+
+    Like a stored profile, it is computed once per unchanged table (keyed by
+    path and file fingerprint) and reused by charts, insights and checks.
+    """
+    return P.shared_profile(spark, table_path(base_dir, table), table, ROW_ORDER[table],
+                            lambda: read_table(spark, base_dir, table))
+
+
 def table_profiles(spark: SparkSession, base_dir: str) -> list[P.TableProfile]:
-    return [P.TableProfile(read_table(spark, base_dir, t), t, ROW_ORDER[t]) for t in PROFILED_TABLES]
+    return [table_profile(spark, base_dir, t) for t in PROFILED_TABLES]
 
 
 def _union(frames):
