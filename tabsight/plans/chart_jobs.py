@@ -149,3 +149,42 @@ def usable_charts_job(spark: SparkSession, base_dir: str) -> DataFrame:
         ("stacked_bar", cells(stacked_bar_job(spark, base_dir), ["value"])),
     ]
     return union_all([_usable(n, d) for n, d in parts])
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+CATEGORY_COUNTS_SQL = """
+SELECT row_number() OVER (ORDER BY count(*) DESC, region)::INTEGER AS rank, region, count(*)::BIGINT AS row_count
+FROM retail_orders WHERE region IS NOT NULL GROUP BY region
+ORDER BY rank LIMIT 10
+"""
+
+TOPN_OTHER_SQL = """
+WITH s AS (
+  SELECT product_category AS category, sum(revenue)::DOUBLE AS value FROM retail_orders
+  WHERE product_category IS NOT NULL AND revenue IS NOT NULL AND NOT isnan(revenue) GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY value DESC, category) AS rn FROM s)
+SELECT rn::INTEGER AS rank, category, value, false AS is_other FROM r WHERE rn <= 10
+UNION ALL
+SELECT 11, 'Other', sum(value), true FROM r WHERE rn > 10 HAVING count(*) > 0
+"""
+
+DAILY_SERIES_SQL = """
+WITH d AS (
+  SELECT try_strptime(order_date, '%Y-%m-%d')::DATE AS day, sum(revenue)::DOUBLE AS total, count(*)::BIGINT AS row_count
+  FROM retail_orders
+  WHERE regexp_full_match(order_date, '\\d{4}-\\d{2}-\\d{2}') AND try_strptime(order_date, '%Y-%m-%d') IS NOT NULL
+    AND revenue IS NOT NULL AND NOT isnan(revenue)
+  GROUP BY 1)
+SELECT day, total, row_count,
+       (count(*) OVER () >= 2 AND max(total) OVER () > min(total) OVER ()) AS kept
+FROM d
+"""
+
+BOX_PLOT_SQL = """
+SELECT plan, count(*)::BIGINT AS count, round(min(monthly_revenue), 6) AS min,
+       round(quantile_cont(monthly_revenue, 0.25), 6) AS q1, round(quantile_cont(monthly_revenue, 0.5), 6) AS median,
+       round(quantile_cont(monthly_revenue, 0.75), 6) AS q3, round(max(monthly_revenue), 6) AS max
+FROM account_snapshots
+WHERE plan IS NOT NULL AND monthly_revenue IS NOT NULL AND NOT isnan(monthly_revenue)
+GROUP BY plan HAVING count(*) >= 2
+"""

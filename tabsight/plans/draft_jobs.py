@@ -92,3 +92,18 @@ def section_parity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     g = g.withColumn("equal", F.col("source_count") == F.col("rewrite_count"))
     ok = g.groupBy("report_id").agg(F.bool_and("equal").alias("report_ok"))
     return g.join(ok, "report_id")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+SECTION_PARITY_SQL = """
+WITH s AS (SELECT unnest(['key_findings', 'risks', 'opportunities', 'recommendations', 'data_quality_notes']) AS section),
+r AS (SELECT DISTINCT report_id FROM report_drafts),
+c AS (SELECT r.report_id, s.section,
+             count(d.draft_id)::INTEGER AS source_count,
+             count(d.draft_id) FILTER (WHERE d.rewrite_text IS NOT NULL AND trim(d.rewrite_text) <> '')::INTEGER AS rewrite_count
+      FROM r CROSS JOIN s LEFT JOIN report_drafts d ON d.report_id = r.report_id AND d.section = s.section
+      GROUP BY 1, 2)
+SELECT report_id, section, source_count, rewrite_count, source_count = rewrite_count AS equal,
+       bool_and(source_count = rewrite_count) OVER (PARTITION BY report_id) AS report_ok
+FROM c
+"""

@@ -50,3 +50,13 @@ def dataset_listing_job(spark: SparkSession, base_dir: str, offset: int = 0, lim
         "position", "dataset_id", "file_name", "file_type", "status", "created_at",
         F.coalesce("column_count", F.lit(0)).cast("long").alias("column_count"),
         F.col("_total").cast("long").alias("total")).orderBy("position")
+
+
+# Reference SQL (DuckDB dialect) for the first page with the default size.
+DATASET_LISTING_SQL = """
+SELECT (row_number() OVER (ORDER BY c.created_at DESC, c.dataset_id) - 1)::BIGINT AS position,
+       c.dataset_id, c.file_name, c.file_type, c.status, c.created_at,
+       coalesce(k.n, 0)::BIGINT AS column_count, (SELECT count(*) FROM dataset_catalog)::BIGINT AS total
+FROM dataset_catalog c LEFT JOIN (SELECT dataset_id, count(*) AS n FROM dataset_columns GROUP BY 1) k USING (dataset_id)
+ORDER BY position LIMIT 50
+"""

@@ -334,3 +334,15 @@ def candidate_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ranked candidate metric, dimension and datetime columns per table."""
     c = candidate_columns_of(_roles(spark, base_dir))
     return c.withColumnRenamed("scope", "table_name")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+DUPLICATE_ROWS_SQL = """
+WITH r AS (SELECT *, count(*) AS n FROM retail_orders GROUP BY ALL),
+a AS (SELECT *, count(*) AS n FROM account_snapshots GROUP BY ALL),
+g AS (SELECT 'retail_orders' AS table_name, n FROM r UNION ALL SELECT 'account_snapshots', n FROM a)
+SELECT table_name, sum(n)::BIGINT AS row_count, sum(n - 1)::BIGINT AS duplicate_rows,
+       round(sum(n - 1) * 100.0 / sum(n), 2) AS duplicate_pct, max(n)::BIGINT AS largest_group,
+       CASE WHEN sum(n - 1) > 0 THEN 'DUPLICATE_ROWS' END AS warning
+FROM g GROUP BY table_name
+"""
