@@ -79,6 +79,15 @@ class TableProfile:
         fmts = S.first_formats_of_table(self.df, self.scope, self.order)
         return S.column_stats(self.frequencies, self.meta, fmts).cache()
 
+    @cached_property
+    def counts(self) -> DataFrame:
+        """Row, missing and distinct counts per column (frequency table only)."""
+        return S.value_counts(self.frequencies).join(self.meta, ["scope", "ordinal"])
+
+    @cached_property
+    def quartiles(self) -> DataFrame:
+        return S.quartiles(self.frequencies, self.meta)
+
     @cached_property
     def monotonic(self) -> DataFrame:
         """Monotonic flags of parsed numbers, for columns the id rule needs.

@@ -83,8 +83,7 @@ def column_stats(freq: DataFrame, meta: DataFrame, first_formats: DataFrame) ->
                 .withColumn("d", F.col("num") - F.col("mean"))
                 .groupBy(*KEYS)
                 .agg((F.sum(cnt * F.col("d") * F.col("d")) / F.first("n")).alias("m2"),
-                     (F.sum(cnt * F.col("d") * F.col("d") * F.col("d")) / F.first("n")).alias("m3"),
-                     F.percentile(F.col("num"), [0.25, 0.5, 0.75], cnt).alias("quartiles")))
+                     (F.sum(cnt * F.col("d") * F.col("d") * F.col("d")) / F.first("n")).alias("m3")))
 
     s = p1.join(moments, KEYS, "left")
     constant = F.col("min_value") == F.col("max_value")
@@ -119,12 +118,33 @@ def column_stats(freq: DataFrame, meta: DataFrame, first_formats: DataFrame) ->
         numeric_conf.alias("numeric_conf"), boolean_conf.alias("boolean_conf"),
         datetime_conf.alias("datetime_conf"), "date_format",
         "n", "min_value", "max_value", "mean",
-        F.col("quartiles")[1].alias("median"),
-        F.col("quartiles")[0].alias("q1"), F.col("quartiles")[2].alias("q3"),
         F.when(F.col("n") > 0, F.sqrt(m2)).alias("std"),
         skew.alias("skew"), "all_integral", "zero_count", "negative_count", "octets")
 
 
+def value_counts(freq: DataFrame) -> DataFrame:
+    """(scope, ordinal, row_count, missing_count, non_missing, unique_count) from the frequency table alone."""
+    cnt = F.col("cnt")
+    present = F.col("key").isNotNull()
+    c = freq.groupBy(*KEYS).agg(F.sum(cnt).alias("row_count"),
+                                F.sum(F.when(~present, cnt).otherwise(0)).alias("missing_count"),
+                                F.count("key").alias("unique_count"))
+    return c.withColumn("non_missing", F.col("row_count") - F.col("missing_count"))
+
+
+def quartiles(freq: DataFrame, meta: DataFrame) -> DataFrame:
+    """(scope, ordinal, q1, median, q3) of the numbers (parsed for text) of each column.
+
+    Exact, with linear interpolation; the weighted ``percentile`` buffer
+    holds one entry per distinct value of the column.
+    """
+    f = freq.join(meta.select(*KEYS, "kind"), KEYS).where(
+        F.col("kind").isin(V.KIND_STRING, V.KIND_NUMBER, "record"))
+    f = f.withColumn("num", V.parse_number_text(V.trimmed(F.col("key")))).where(F.col("num").isNotNull())
+    q = f.groupBy(*KEYS).agg(F.percentile(F.col("num"), [0.25, 0.5, 0.75], F.col("cnt")).alias("q"))
+    return q.select(*KEYS, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+
+
 def first_formats_of_table(df: DataFrame, scope: str, order: list[str]) -> DataFrame:
     """(scope, ordinal, fmt): date format of the first date-like value.
 

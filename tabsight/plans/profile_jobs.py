@@ -73,14 +73,15 @@ def _stats(spark, base_dir):
 
 def distinct_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct non-missing values per column and their share."""
-    s = _stats(spark, base_dir)
+    s = _union([p.counts for p in table_profiles(spark, base_dir)])
     return s.select(F.col("scope").alias("table_name"), "column_name", "non_missing",
-                    "unique_count", "unique_pct")
+                    "unique_count", V.percent(F.col("unique_count"), F.col("non_missing")).alias("unique_pct"))
 
 
 def numeric_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Min, max, mean, median, population std, G1 skew, all-integral per numeric column."""
-    s = _stats(spark, base_dir).where(F.col("dtype").isin(*NUMERIC_DTYPES))
+    s = _union([p.stats.join(p.quartiles, ["scope", "ordinal"], "left")
+                for p in table_profiles(spark, base_dir)]).where(F.col("dtype").isin(*NUMERIC_DTYPES))
     return s.select(F.col("scope").alias("table_name"), "column_name", F.col("n").cast("long").alias("n"),
                     "min_value", "max_value", "mean", "median", "std", "skew", "all_integral")
 
@@ -96,7 +97,7 @@ def top_values_of(profile: P.TableProfile, k: int = 5) -> DataFrame:
     f = f.withColumn("value", shown)
     w = Window.partitionBy("scope", "ordinal").orderBy(F.col("cnt").desc(), F.col("value"))
     top = f.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    totals = profile.stats.select("scope", "ordinal", "non_missing")
+    totals = profile.counts.select("scope", "ordinal", "non_missing")
     return top.join(totals, ["scope", "ordinal"]).select(
         F.col("scope").alias("table_name"), "column_name", F.col("rank").cast("int").alias("rank"),
         "value", F.col("cnt").cast("long").alias("count"),
@@ -132,10 +133,22 @@ def sample_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return sample_values_of(df, row_order(df, ROW_ORDER["retail_orders"]))
 
 
+def text_lengths_of(profile: P.TableProfile) -> DataFrame:
+    """Average and longest length of the canonical text of the present values."""
+    f = profile.frequencies.where(F.col("key").isNotNull()).join(profile.meta, ["scope", "ordinal"])
+    shown = F.when(F.col("kind") == V.KIND_TIMESTAMP, F.substring("key", 1, 19)).otherwise(F.col("key"))
+    f = f.withColumn("len", F.char_length(shown))
+    agg = f.groupBy("scope", "ordinal").agg(F.sum(F.col("cnt") * F.col("len")).alias("ls"),
+                                           F.sum("cnt").alias("nm"), F.max("len").alias("max_length"))
+    out = profile.meta.join(agg, ["scope", "ordinal"], "left")
+    return out.select(F.col("scope").alias("table_name"), "column_name",
+                      F.when(F.col("nm") > 0, F.round(F.col("ls") / F.col("nm"), 2)).alias("avg_length"),
+                      F.col("max_length").cast("int").alias("max_length"))
+
+
 def text_lengths_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average and longest text length of each column's values."""
-    s = _stats(spark, base_dir)
-    return s.select(F.col("scope").alias("table_name"), "column_name", "avg_length", "max_length")
+    return _union([text_lengths_of(p) for p in table_profiles(spark, base_dir)])
 
 
 def parse_confidence_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -265,7 +278,8 @@ def profile_extras_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quartiles, zero/negative counts, rows with any missing value, date step."""
     frames = []
     for p in table_profiles(spark, base_dir):
-        r = p.roles.where(F.col("inferred_type").isin("numeric", "datetime"))
+        r = p.roles.join(p.quartiles, ["scope", "ordinal"], "left").where(
+            F.col("inferred_type").isin("numeric", "datetime"))
         steps = date_steps(p, r)
         rwm = P.rows_with_missing(p.df)
         is_num = F.col("inferred_type") == "numeric"
@@ -299,7 +313,8 @@ def column_profile_frame(roles: DataFrame) -> DataFrame:
 
 def column_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full per-column profile: the basis of charts, insights and reports."""
-    return column_profile_frame(_roles(spark, base_dir))
+    return column_profile_frame(_union([p.roles.join(p.quartiles, ["scope", "ordinal"], "left")
+                                        for p in table_profiles(spark, base_dir)]))
 
 
 def candidate_columns_of(roles: DataFrame) -> DataFrame:

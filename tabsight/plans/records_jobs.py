@@ -44,8 +44,15 @@ class RecordsProfile:
                                    F.col("name").alias("column_name"), F.lit("record").alias("kind"),
                                    F.lit("record").alias("dtype")).dropDuplicates(["scope", "ordinal"])
 
+    @property
+    def freq(self) -> DataFrame:
+        return self.cells.groupBy("scope", "ordinal", "key", "cell_kind").agg(F.count(F.lit(1)).alias("cnt"))
+
+    def quartiles(self) -> DataFrame:
+        return S.quartiles(self.freq, self.meta())
+
     def stats(self) -> DataFrame:
-        freq = self.cells.groupBy("scope", "ordinal", "key", "cell_kind").agg(F.count(F.lit(1)).alias("cnt"))
+        freq = self.freq
         t = self.cells.where(F.col("key").isNotNull()).select(
             "scope", "ordinal", "row_index", V.trimmed(F.col("key")).alias("t"))
         fmts = (t.select("scope", "ordinal", "row_index", D.format_index(F.col("t")).alias("fmt"))
@@ -109,7 +116,7 @@ def profile_datasets(records: DataFrame, columns: DataFrame) -> tuple[DataFrame,
     """(dataset rows, column rows) of the datasets present in ``columns``."""
     rp = RecordsProfile(records, columns)
     roles = rp.roles()
-    column_rows = roles.select(
+    column_rows = roles.join(rp.quartiles(), ["scope", "ordinal"], "left").select(
         F.col("scope").alias("dataset_id"), F.col("ordinal").cast("int").alias("position"),
         F.col("column_name").alias("name"), "inferred_type", "role",
         F.col("missing_count").cast("long").alias("missing_count"), "missing_pct",
