@@ -121,14 +121,26 @@ def exact_key(col: Column, dtype: T.DataType) -> Column:
     """Text that is equal for two values exactly when the values are equal.
 
     Used as the grouping key for distinct counts and frequencies; timestamps
-    keep their fractional seconds, doubles their full precision, and -0.0
-    equals 0.0.
+    keep their fractional seconds, doubles their full precision (Spark's
+    round-trip text, cheap per row), and -0.0 equals 0.0.  The display text
+    is derived from the key once per distinct value (``display_text``).
     """
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
         return col.cast("string")
+    if is_fractional_type(dtype) or isinstance(dtype, T.DecimalType):
+        x = col.cast("double")
+        return F.when(x == 0, F.lit(0.0)).otherwise(x).cast("string")
     return text_form(col, dtype)
 
 
+def display_text(key: Column, kind: Column, dtype: Column) -> Column:
+    """Canonical display text of a value from its exact key (see exact_key)."""
+    fractional = dtype.isin("float", "double") | dtype.startswith("decimal")
+    return (F.when(kind == KIND_TIMESTAMP, F.substring(key, 1, 19))
+             .when((kind == KIND_NUMBER) & fractional, double_text(key.cast("double")))
+             .otherwise(key))
+
+
 def numeric_value(col: Column, dtype: T.DataType) -> Column:
     """Double value for numeric columns, parsed number for text, else null."""
     kind = kind_of(dtype)

@@ -41,7 +41,7 @@ def column_stats(freq: DataFrame, meta: DataFrame, first_formats: DataFrame) ->
     t = F.col("t")
     num = F.when(F.col("kind").isin(V.KIND_STRING, V.KIND_NUMBER, "record"),
                  V.parse_number_text(t))
-    shown = F.when(F.col("kind") == V.KIND_TIMESTAMP, F.substring("key", 1, 19)).otherwise(F.col("key"))
+    shown = V.display_text(F.col("key"), F.col("kind"), F.col("dtype"))
     present = F.col("key").isNotNull()
     cnt = F.col("cnt")
 

@@ -121,7 +121,7 @@ def chart_readout_job(spark: SparkSession, base_dir: str) -> DataFrame:
     pos = {c: i for i, c in enumerate(SNAPSHOT_METRICS)}
     idx = F.create_map(*[x for c, i in pos.items() for x in (F.lit(c), F.lit(i))])
     corr = correlation_matrix_job(spark, base_dir).where(idx[F.col("x")] < idx[F.col("y")]).select(
-        F.concat(F.lpad(idx[F.col("x")].cast("string"), 3, "0"), F.lpad(idx[F.col("y")].cast("string"), 3, "0")).alias("seq"),
+        F.concat(F.col("x"), F.lit("\u0001"), F.col("y")).alias("seq"),
         F.concat_ws(" / ", "x", "y").alias("label"), F.col("r").alias("value"))
     return union_all([_readout("daily_series", daily), _readout("topn_other", top),
                       _readout("histogram", hist), _readout("correlation_matrix", corr, by_abs=True)])

@@ -93,8 +93,7 @@ def top_values_of(profile: P.TableProfile, k: int = 5) -> DataFrame:
     the shuffle, so only k rows per column and task move.
     """
     f = profile.frequencies.where(F.col("key").isNotNull()).join(profile.meta, ["scope", "ordinal"])
-    shown = F.when(F.col("kind") == V.KIND_TIMESTAMP, F.substring("key", 1, 19)).otherwise(F.col("key"))
-    f = f.withColumn("value", shown)
+    f = f.withColumn("value", V.display_text(F.col("key"), F.col("kind"), F.col("dtype")))
     w = Window.partitionBy("scope", "ordinal").orderBy(F.col("cnt").desc(), F.col("value"))
     top = f.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     totals = profile.counts.select("scope", "ordinal", "non_missing")
@@ -136,8 +135,7 @@ def sample_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_lengths_of(profile: P.TableProfile) -> DataFrame:
     """Average and longest length of the canonical text of the present values."""
     f = profile.frequencies.where(F.col("key").isNotNull()).join(profile.meta, ["scope", "ordinal"])
-    shown = F.when(F.col("kind") == V.KIND_TIMESTAMP, F.substring("key", 1, 19)).otherwise(F.col("key"))
-    f = f.withColumn("len", F.char_length(shown))
+    f = f.withColumn("len", F.char_length(V.display_text(F.col("key"), F.col("kind"), F.col("dtype"))))
     agg = f.groupBy("scope", "ordinal").agg(F.sum(F.col("cnt") * F.col("len")).alias("ls"),
                                            F.sum("cnt").alias("nm"), F.max("len").alias("max_length"))
     out = profile.meta.join(agg, ["scope", "ordinal"], "left")
