@@ -340,13 +340,13 @@ def candidate_columns_of(roles: DataFrame) -> DataFrame:
         F.col("term"), F.when(F.col("kind") == "datetime", F.col("ordinal")).otherwise(F.lit(0)),
         tie, F.col("column_name"))
     return base.withColumn("rank", F.row_number().over(w).cast("int")).select(
-        "scope", "kind", "rank", "column_name")
+        "scope", "kind", "rank", "column_name", "ordinal")
 
 
 def candidate_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ranked candidate metric, dimension and datetime columns per table."""
     c = candidate_columns_of(_roles(spark, base_dir))
-    return c.withColumnRenamed("scope", "table_name")
+    return c.withColumnRenamed("scope", "table_name").drop("ordinal")
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names).
