@@ -188,3 +188,60 @@ FROM account_snapshots
 WHERE plan IS NOT NULL AND monthly_revenue IS NOT NULL AND NOT isnan(monthly_revenue)
 GROUP BY plan HAVING count(*) >= 2
 """
+
+HISTOGRAM_SQL = """
+WITH v AS (SELECT revenue AS x FROM retail_orders WHERE revenue IS NOT NULL AND NOT isnan(revenue)),
+s AS (SELECT count(*) AS n, min(x) AS lo, max(x) AS hi, count(DISTINCT x) AS d FROM v),
+p AS (SELECT lo, hi, least(10, greatest(3, floor(sqrt(n))))::INTEGER AS bins FROM s WHERE n >= 5 AND d >= 3),
+b AS (SELECT v.x, p.lo, p.hi, p.bins, (p.hi - p.lo) / p.bins AS width FROM v, p),
+k AS (SELECT *, 1 + len(list_filter(range(1, bins), lambda i: lo + i * width < x)) AS bin_index FROM b)
+SELECT bin_index::INTEGER AS bin_index,
+       CASE WHEN bin_index = 1 THEN lo - 0.001 * (hi - lo) ELSE lo + (bin_index - 1) * width END AS lower,
+       CASE WHEN bin_index = bins THEN hi ELSE lo + bin_index * width END AS upper,
+       count(*)::BIGINT AS count
+FROM k GROUP BY bin_index, lo, hi, bins, width
+"""
+
+CONCENTRATION_GATE_SQL = """
+WITH base AS (
+  SELECT 'region' AS dimension, region AS category, revenue FROM retail_orders
+  UNION ALL SELECT 'product_category', product_category, revenue FROM retail_orders
+  UNION ALL SELECT 'channel', channel, revenue FROM retail_orders),
+s AS (SELECT dimension, category, sum(revenue) AS value FROM base
+      WHERE category IS NOT NULL AND revenue IS NOT NULL AND NOT isnan(revenue) GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY value DESC, category) AS rn FROM s),
+bars AS (SELECT dimension, rn AS rank, category AS label, value FROM r WHERE rn <= 10
+         UNION ALL SELECT dimension, 11, 'Other', sum(value) FROM r WHERE rn > 10 GROUP BY dimension),
+t AS (SELECT dimension, label, value, sum(value) OVER (PARTITION BY dimension) AS total,
+             row_number() OVER (PARTITION BY dimension ORDER BY value DESC, rank) AS k FROM bars)
+SELECT dimension, label AS top_label, value AS top_value, total,
+       CASE WHEN total > 0 THEN round(value / total, 4) END AS share,
+       (total > 0 AND round(value / total, 4) >= 0.30) AS passes
+FROM t WHERE k = 1
+"""
+
+STACKED_BAR_SQL = """
+WITH p AS (SELECT channel, customer_segment, sum(revenue) AS v FROM retail_orders
+           WHERE revenue IS NOT NULL AND NOT isnan(revenue) AND channel IS NOT NULL AND customer_segment IS NOT NULL
+           GROUP BY 1, 2),
+t AS (SELECT channel, sum(v) AS t FROM p GROUP BY 1),
+k AS (SELECT channel, row_number() OVER (ORDER BY t DESC, channel) AS channel_rank FROM t QUALIFY channel_rank <= 10),
+s AS (SELECT DISTINCT customer_segment FROM p)
+SELECT k.channel, k.channel_rank::INTEGER AS channel_rank, s.customer_segment, coalesce(p.v, 0.0) AS value
+FROM k CROSS JOIN s LEFT JOIN p ON p.channel = k.channel AND p.customer_segment = s.customer_segment
+"""
+
+SCATTER_POINTS_SQL = """
+WITH k AS (
+  SELECT revenue AS x, cost AS y,
+         row_number() OVER (ORDER BY loaded_at NULLS FIRST, order_id NULLS FIRST, order_date NULLS FIRST,
+                            region NULLS FIRST, channel NULLS FIRST, customer_segment NULLS FIRST,
+                            product_category NULLS FIRST, customer_number NULLS FIRST, units_sold NULLS FIRST,
+                            revenue NULLS FIRST, cost NULLS FIRST, discount_pct NULLS FIRST, returned NULLS FIRST,
+                            amount_text NULLS FIRST, notes NULLS FIRST) AS point_index
+  FROM retail_orders
+  WHERE revenue IS NOT NULL AND NOT isnan(revenue) AND cost IS NOT NULL AND NOT isnan(cost)),
+f AS (SELECT * FROM k WHERE point_index <= 500)
+SELECT point_index::INTEGER AS point_index, x, y FROM f
+WHERE (SELECT count(*) >= 5 AND count(DISTINCT x) >= 2 AND count(DISTINCT y) >= 2 FROM f)
+"""
