@@ -163,3 +163,17 @@ def ratio_or_null(numerator: Column, denominator: Column) -> Column:
 
 def is_finite(col: Column) -> Column:
     return col.isNotNull() & ~F.isnan(col) & (F.abs(col) < F.lit(float("inf")))
+
+
+def display_length(key: Column, kind: Column, dtype: Column) -> Column:
+    """Length in code points of display_text(key), computed cheaply.
+
+    Spark's double text differs from the plain display text only by a
+    trailing '.0' or an exponent; only exponent forms need the conversion.
+    """
+    fractional = dtype.isin("float", "double") | dtype.startswith("decimal")
+    is_double = (kind == KIND_NUMBER) & fractional
+    return (F.when(kind == KIND_TIMESTAMP, F.least(F.char_length(key), F.lit(19)))
+             .when(is_double & key.contains("E"), F.char_length(double_text(key.cast("double"))))
+             .when(is_double & key.endswith(".0"), F.char_length(key) - 2)
+             .otherwise(F.char_length(key)))

@@ -37,18 +37,20 @@ def column_stats(freq: DataFrame, meta: DataFrame, first_formats: DataFrame) ->
     """
     f = (freq.join(meta, KEYS)
              .join(first_formats, KEYS, "left"))
-    f = f.withColumn("t", V.trimmed(F.col("key")))
+    text_kind = F.col("kind").isin(V.KIND_STRING, "record")
+    # Text needs trimming and pattern tests; numeric keys are already exact number text.
+    f = f.withColumn("t", F.when(text_kind, V.trimmed(F.col("key"))).otherwise(F.col("key")))
     t = F.col("t")
-    num = F.when(F.col("kind").isin(V.KIND_STRING, V.KIND_NUMBER, "record"),
-                 V.parse_number_text(t))
-    shown = V.display_text(F.col("key"), F.col("kind"), F.col("dtype"))
+    num = (F.when(F.col("kind") == V.KIND_NUMBER, F.col("key").cast("double"))
+            .when(text_kind, V.parse_number_text(t)))
+    shown_len = V.display_length(F.col("key"), F.col("kind"), F.col("dtype"))
     present = F.col("key").isNotNull()
     cnt = F.col("cnt")
 
     def csum(cond):
         return F.sum(F.when(cond, cnt).otherwise(F.lit(0)))
 
-    f = f.withColumn("num", num).withColumn("shown", shown)
+    f = f.withColumn("num", num).withColumn("len", shown_len)
     p1 = (f.groupBy("scope", "ordinal", "column_name", "kind", "dtype")
            .agg(F.sum(cnt).alias("row_count"),
                 csum(~present).alias("missing_count"),
@@ -62,11 +64,12 @@ def column_stats(freq: DataFrame, meta: DataFrame, first_formats: DataFrame) ->
                 F.bool_and(F.when(present, F.col("num").isin(0.0, 1.0))).alias("all_binary"),
                 csum(F.col("num") == 0).alias("zero_count"),
                 csum(F.col("num") < 0).alias("negative_count"),
-                csum(present & V.is_number_text(F.col("t"))).alias("number_text_count"),
-                csum(present & V.is_boolean_text(F.col("t"))).alias("boolean_text_count"),
-                csum(present & D.fits_format_dynamic(F.col("t"), F.col("fmt"))).alias("date_text_count"),
-                F.sum(cnt * F.char_length("shown")).alias("length_sum"),
-                F.max(F.char_length("shown")).alias("max_length"),
+                csum(present & text_kind & V.is_number_text(F.col("t"))).alias("number_text_count"),
+                csum(present & text_kind & V.is_boolean_text(F.col("t"))).alias("boolean_text_count"),
+                csum(present & text_kind & F.col("fmt").isNotNull()
+                     & D.fits_format_dynamic(F.col("t"), F.col("fmt"))).alias("date_text_count"),
+                F.sum(cnt * F.col("len")).alias("length_sum"),
+                F.max("len").alias("max_length"),
                 F.sum(F.when(present, cnt * F.octet_length("key"))).alias("octets"),
                 F.first("fmt", ignorenulls=True).alias("date_format")))
 
