@@ -119,6 +119,10 @@ class TableProfile:
     def duplicates(self) -> DataFrame:
         return duplicate_summary(self.df).withColumn("scope", F.lit(self.scope))
 
+    @cached_property
+    def quality_table(self) -> DataFrame:
+        return self.quality().cache()
+
     def quality(self) -> DataFrame:
         """(scope, missing_cell_pct, duplicate_pct, duplicate_rows, warning_count, quality_score, band)."""
         cols = len(self.df.columns)

@@ -13,6 +13,7 @@ from tabsight.operators import sequence as Q
 from tabsight.operators import stats as S
 from tabsight.sources import records as REC
 from tabsight.sources import sinks
+from tabsight.session import cut_lineage
 from tabsight.sources.tables import read_table
 
 
@@ -61,10 +62,17 @@ class RecordsProfile:
         return S.column_stats(freq, self.meta(), fmts)
 
     def roles(self) -> DataFrame:
-        st = self.stats()
+        """Column roles; statistics are materialised once in the shared checkpoint folder.
+
+        The order-dependent identifier test runs only over the cells of
+        columns that could be identifiers, and not at all when there are none.
+        """
+        st = cut_lineage(self.stats())
         cand = st.where((F.col("numeric_conf") >= R.NUMERIC_CONFIDENCE) & (F.col("row_count") >= R.ID_MIN_ROWS)
                         & (F.col("unique_pct") >= R.ID_UNIQUE_PCT)
                         & F.coalesce(F.col("all_integral"), F.lit(False))).select("scope", "ordinal")
+        if cand.limit(1).count() == 0:
+            return R.column_warning_codes(R.infer_roles(st.withColumn("monotonic", F.lit(None).cast("boolean"))))
         cells = self.cells.join(cand, ["scope", "ordinal"], "left_semi")
         mono = Q.monotonic_long(cells, ["scope", "ordinal"], "row_index",
                                 V.parse_number_text(V.trimmed(F.col("key"))))
@@ -115,7 +123,7 @@ DATASET_COLUMNS = ["dataset_id", "row_count", "column_count", "missing_cells", "
 def profile_datasets(records: DataFrame, columns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(dataset rows, column rows) of the datasets present in ``columns``."""
     rp = RecordsProfile(records, columns)
-    roles = rp.roles()
+    roles = cut_lineage(rp.roles())
     column_rows = roles.join(rp.quartiles(), ["scope", "ordinal"], "left").select(
         F.col("scope").alias("dataset_id"), F.col("ordinal").cast("int").alias("position"),
         F.col("column_name").alias("name"), "inferred_type", "role",
