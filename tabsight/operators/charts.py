@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabsight.operators import ordered as O
+
 TOP_N = 10
 SCATTER_POINTS = 500
 
@@ -190,20 +192,22 @@ def correlation_matrix(df: DataFrame, columns: list[str], keys=()) -> DataFrame:
 def box_summary(df: DataFrame, group: Column, metric: Column, keys=()) -> DataFrame:
     """(keys.., grp, count, min, q1, median, q3, max) per group with >= 2 values.
 
-    Values are first counted per (group, value), so the exact weighted
-    percentile holds one entry per distinct value, not per row.
+    Values are first counted per (group, value); exact quartiles then come
+    from range-partitioned running counts, so a large group is spread over
+    many tasks.
     """
     ks = _k(keys)
     rows = df.select(*ks, group.cast("string").alias("grp"), metric.cast("double").alias("x")).where(
         F.col("grp").isNotNull() & num_present(F.col("x")))
     weighted = rows.groupBy(*ks, "grp", "x").agg(F.count(F.lit(1)).alias("w"))
-    s = weighted.groupBy(*ks, "grp").agg(
-        F.sum("w").alias("count"), F.min("x").alias("min"), F.max("x").alias("max"),
-        F.percentile(F.col("x"), [0.25, 0.5, 0.75], F.col("w")).alias("q"))
-    return s.where(F.col("count") >= 2).select(
+    s = weighted.groupBy(*ks, "grp").agg(F.sum("w").alias("count"), F.min("x").alias("min"), F.max("x").alias("max"))
+    s = s.where(F.col("count") >= 2)
+    q = O.exact_quantiles(weighted.join(s.select(*ks, "grp"), ks + ["grp"], "left_semi"), ks + ["grp"], "x", "w",
+                          [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    return s.join(q, ks + ["grp"]).select(
         *ks, "grp", F.col("count").cast("long"), F.round("min", 6).alias("min"),
-        F.round(F.col("q")[0], 6).alias("q1"), F.round(F.col("q")[1], 6).alias("median"),
-        F.round(F.col("q")[2], 6).alias("q3"), F.round("max", 6).alias("max"))
+        F.round("q1", 6).alias("q1"), F.round("median", 6).alias("median"),
+        F.round("q3", 6).alias("q3"), F.round("max", 6).alias("max"))
 
 
 def stacked_sums(df: DataFrame, primary: Column, secondary: Column, metric: Column,

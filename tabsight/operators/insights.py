@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsight.operators import charts as K
+from tabsight.operators import ordered as O
 
 # Family thresholds.
 TREND_MIN_CHANGE = 10
@@ -130,19 +131,19 @@ def metric_shapes(freq: DataFrame, keys=()) -> DataFrame:
         F.sum("w").alias("n"), F.count(F.lit(1)).alias("distinct"),
         (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("mean"),
         F.min("x").alias("min"), F.max("x").alias("max"),
-        F.sum(F.when(F.col("x") == 0, F.col("w")).otherwise(0)).alias("zero_count"),
-        F.percentile(F.col("x"), [0.25, 0.5, 0.75], F.col("w")).alias("q"))
+        F.sum(F.when(F.col("x") == 0, F.col("w")).otherwise(0)).alias("zero_count"))
+    quart = O.exact_quantiles(freq.select(*ks, "pos", "x", "w"), ks + ["pos"], "x", "w", [0.25, 0.5, 0.75],
+                              ["q1", "median", "q3"])
     d = F.col("x") - F.col("mean")
     mom = (freq.join(base.select(*ks, "pos", "mean", "n"), ks + ["pos"])
                .groupBy(*ks, "pos").agg((F.sum(F.col("w") * d * d) / F.first("n")).alias("m2"),
                                         (F.sum(F.col("w") * d * d * d) / F.first("n")).alias("m3")))
-    s = base.join(mom, ks + ["pos"])
+    s = base.join(mom, ks + ["pos"]).join(quart, ks + ["pos"], "left")
     m2 = F.when(F.col("min") == F.col("max"), F.lit(0.0)).otherwise(F.col("m2"))
     n = F.col("n").cast("double")
     skew = F.when((F.col("n") >= 3) & (m2 > 0), F.col("m3") / F.pow(m2, 1.5) * F.sqrt(n * (n - 1)) / (n - 2))
     return s.select(*ks, "pos", "column_name", "n", "distinct", "mean", F.sqrt(m2).alias("std"), skew.alias("skew"),
-                    F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
-                    "zero_count")
+                    "q1", "median", "q3", "zero_count")
 
 
 def iqr_outliers(df: DataFrame, scope: str, metrics: list[str], shapes: DataFrame | None = None,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tabsight.functions import dates as D
 from tabsight.functions import values as V
+from tabsight.operators import ordered as O
 
 KEYS = ["scope", "ordinal"]
 
@@ -138,14 +139,15 @@ def value_counts(freq: DataFrame) -> DataFrame:
 def quartiles(freq: DataFrame, meta: DataFrame) -> DataFrame:
     """(scope, ordinal, q1, median, q3) of the numbers (parsed for text) of each column.
 
-    Exact, with linear interpolation; the weighted ``percentile`` buffer
-    holds one entry per distinct value of the column.
+    Exact, with linear interpolation, computed from the value counts with a
+    range-partitioned running count, so a column's values never have to fit
+    in one task.
     """
     f = freq.join(meta.select(*KEYS, "kind"), KEYS).where(
         F.col("kind").isin(V.KIND_STRING, V.KIND_NUMBER, "record"))
     f = f.withColumn("num", V.parse_number_text(V.trimmed(F.col("key")))).where(F.col("num").isNotNull())
-    q = f.groupBy(*KEYS).agg(F.percentile(F.col("num"), [0.25, 0.5, 0.75], F.col("cnt")).alias("q"))
-    return q.select(*KEYS, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    return O.exact_quantiles(f.select(*KEYS, "num", "cnt"), KEYS, "num", "cnt", [0.25, 0.5, 0.75],
+                             ["q1", "median", "q3"])
 
 
 def first_formats_of_table(df: DataFrame, scope: str, order: list[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabsight.functions import dates as D
 from tabsight.functions import values as V
+from tabsight.operators import ordered as O
 from tabsight.operators import roles as R
 from tabsight.operators import sequence as Q
 from tabsight.operators import stats as S
@@ -187,7 +188,7 @@ def dataset_quality_leaderboard_job(spark: SparkSession, base_dir: str) -> DataF
     records, columns = _inputs(spark, base_dir)
     ds_rows, _ = profile_datasets(records, columns)
     cat = read_table(spark, base_dir, "dataset_catalog").select("dataset_id", "file_name", "status")
-    w = Window.orderBy(F.col("quality_score").asc(), F.col("warning_count").desc(), F.col("dataset_id").asc())
-    return (ds_rows.join(cat, "dataset_id", "left")
-            .select(F.row_number().over(w).cast("long").alias("worst_rank"), "dataset_id", "file_name", "status",
-                    "quality_score", "warning_count", R.band_expr(F.col("quality_score")).alias("band")))
+    order = [F.col("quality_score").asc(), F.col("warning_count").desc(), F.col("dataset_id").asc()]
+    ranked = O.global_row_number(ds_rows.join(cat, "dataset_id", "left"), order, "worst_rank")
+    return ranked.select("worst_rank", "dataset_id", "file_name", "status", "quality_score", "warning_count",
+                         R.band_expr(F.col("quality_score")).alias("band"))
