@@ -203,7 +203,7 @@ def box_summary(df: DataFrame, group: Column, metric: Column, keys=()) -> DataFr
     s = weighted.groupBy(*ks, "grp").agg(F.sum("w").alias("count"), F.min("x").alias("min"), F.max("x").alias("max"))
     s = s.where(F.col("count") >= 2)
     q = O.exact_quantiles(weighted.join(s.select(*ks, "grp"), ks + ["grp"], "left_semi"), ks + ["grp"], "x", "w",
-                          [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+                          [0.25, 0.5, 0.75], ["q1", "median", "q3"], distinct=True)
     return s.join(q, ks + ["grp"]).select(
         *ks, "grp", F.col("count").cast("long"), F.round("min", 6).alias("min"),
         F.round("q1", 6).alias("q1"), F.round("median", 6).alias("median"),

@@ -124,16 +124,19 @@ def metric_frequencies(df: DataFrame, metrics: list[str], keys=()) -> DataFrame:
     return cells.groupBy(*ks, "pos", "column_name", "x").agg(F.count(F.lit(1)).alias("w"))
 
 
-def metric_shapes(freq: DataFrame, keys=()) -> DataFrame:
-    """Per metric: n, distinct, mean, std, G1 skew, q1, median, q3, zero count."""
+def metric_shapes(freq: DataFrame, keys=(), quartiles: bool = True) -> DataFrame:
+    """Per metric: n, distinct, mean, std, G1 skew, zero count and (optionally) q1, median, q3."""
     ks = _k(keys)
     base = freq.groupBy(*ks, "pos", "column_name").agg(
         F.sum("w").alias("n"), F.count(F.lit(1)).alias("distinct"),
         (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("mean"),
         F.min("x").alias("min"), F.max("x").alias("max"),
         F.sum(F.when(F.col("x") == 0, F.col("w")).otherwise(0)).alias("zero_count"))
-    quart = O.exact_quantiles(freq.select(*ks, "pos", "x", "w"), ks + ["pos"], "x", "w", [0.25, 0.5, 0.75],
-                              ["q1", "median", "q3"])
+    if quartiles:
+        quart = O.exact_quantiles(freq.select(*ks, "pos", "x", "w"), ks + ["pos"], "x", "w", [0.25, 0.5, 0.75],
+                                  ["q1", "median", "q3"], distinct=True)
+    else:
+        quart = base.select(*ks, "pos", *[F.lit(None).cast("double").alias(c) for c in ("q1", "median", "q3")])
     d = F.col("x") - F.col("mean")
     mom = (freq.join(base.select(*ks, "pos", "mean", "n"), ks + ["pos"])
                .groupBy(*ks, "pos").agg((F.sum(F.col("w") * d * d) / F.first("n")).alias("m2"),
@@ -171,7 +174,7 @@ def distribution_flags(df: DataFrame, scope: str, metrics: list[str], shapes: Da
                        keys=()) -> DataFrame:
     """First of: |G1| >= 1.25 (skew), CV >= 1.5, zero share >= 30 %."""
     ks = _k(keys)
-    shapes = shapes if shapes is not None else metric_shapes(metric_frequencies(df, metrics, ks), ks)
+    shapes = shapes if shapes is not None else metric_shapes(metric_frequencies(df, metrics, ks), ks, quartiles=False)
     s = shapes.where((F.col("n") >= 8) & (F.col("distinct") >= 4))
     cv = F.abs(F.col("std") / F.col("mean"))
     zero = pct(F.col("zero_count"), F.col("n"))

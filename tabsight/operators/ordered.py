@@ -10,7 +10,6 @@ by the size of the largest group.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,14 +22,19 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def exact_quantiles(weighted: DataFrame, keys: list[str], value: str, weight: str,
-                    probs: list[float], names: list[str], partitions: int | None = None) -> DataFrame:
+                    probs: list[float], names: list[str], partitions: int | None = None,
+                    distinct: bool = False) -> DataFrame:
     """(keys.., names..): exact quantiles with linear interpolation at p*(n-1).
 
     ``weighted`` holds (keys.., value, weight) with weight = occurrences of
-    the value in its group (values may repeat; they are combined first).
+    the value in its group.  Repeated values are combined first unless the
+    caller states they are already ``distinct`` per group.
     """
     ks = list(keys)
-    w = (weighted.groupBy(*ks, value).agg(F.sum(weight).cast("long").alias("_w")))
+    if distinct:
+        w = weighted.select(*ks, value, F.col(weight).cast("long").alias("_w"))
+    else:
+        w = weighted.groupBy(*ks, value).agg(F.sum(weight).cast("long").alias("_w"))
     order = [F.col(k).asc_nulls_first() for k in ks] + [F.col(value).asc()]
     ranged = w.repartitionByRange(_partitions(w, partitions), *order).withColumn("_pid", F.spark_partition_id())
     totals = ranged.groupBy("_pid", *ks).agg(F.sum("_w").alias("_pw"))

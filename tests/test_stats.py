@@ -4,7 +4,6 @@ import math
 import random
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from tabsight.operators import profile as P
 from tabsight.operators import roles as R
