@@ -14,7 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsight.operators.joins import lookup_join
+
+
+# Largest number of distinct values per group that one aggregation buffer may
+# hold (value -> count map); larger groups use the range-partitioned method.
+SINGLE_BUFFER_MAX = 1_000_000
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -35,6 +39,19 @@ def exact_quantiles(weighted: DataFrame, keys: list[str], value: str, weight: st
         w = weighted.select(*ks, value, F.col(weight).cast("long").alias("_w"))
     else:
         w = weighted.groupBy(*ks, value).agg(F.sum(weight).cast("long").alias("_w"))
+    largest = w.groupBy(*ks).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
+    if largest is None:
+        return w.select(*ks, *[F.lit(None).cast("double").alias(nm) for nm in names]).limit(0)
+    if largest <= SINGLE_BUFFER_MAX:
+        # Proven small: each group's value -> count map fits one buffer.
+        q = w.groupBy(*ks).agg(F.percentile(F.col(value), list(probs), F.col("_w")).alias("_q"))
+        return q.select(*ks, *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
+    return _range_quantiles(w, ks, value, probs, names, partitions)
+
+
+def _range_quantiles(w: DataFrame, ks: list[str], value: str, probs: list[float], names: list[str],
+                     partitions: int | None) -> DataFrame:
+    """Exact quantiles of (keys.., value, _w) rows via range-partitioned running counts."""
     order = [F.col(k).asc_nulls_first() for k in ks] + [F.col(value).asc()]
     ranged = w.repartitionByRange(_partitions(w, partitions), *order).withColumn("_pid", F.spark_partition_id())
     totals = ranged.groupBy("_pid", *ks).agg(F.sum("_w").alias("_pw"))
@@ -43,7 +60,8 @@ def exact_quantiles(weighted: DataFrame, keys: list[str], value: str, weight: st
                   .select("_pid", *ks, "_off", "_n"))
     local = ranged.withColumn("_cum", F.sum("_w").over(
         Window.partitionBy("_pid", *ks).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)))
-    j = lookup_join(local, offs, ["_pid"] + ks)
+    # At most partitions x groups rows; adaptive execution broadcasts it when small.
+    j = local.join(offs, ["_pid"] + ks)
     j = j.withColumn("_end", F.col("_off") + F.col("_cum")).withColumn("_start", F.col("_end") - F.col("_w"))
     targets = []
     for i, p in enumerate(probs):

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ class TableProfile:
 
     def release(self) -> None:
         """Unpersist cached per-column tables."""
-        for name in ("stats", "roles"):
+        for name in ("frequencies", "stats", "roles", "quality_table"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 
@@ -72,7 +73,12 @@ class TableProfile:
 
     @cached_property
     def frequencies(self) -> DataFrame:
-        return C.frequencies(C.table_cells(self.df, self.scope))
+        """Value counts per column, kept (memory and disk) for the statistics that share them.
+
+        Lost blocks are recomputed from the scan, so a lost executor costs
+        time, not results.
+        """
+        return C.frequencies(C.table_cells(self.df, self.scope)).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def stats(self) -> DataFrame:

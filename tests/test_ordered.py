@@ -25,6 +25,17 @@ def test_exact_quantiles_match_percentile(spark):
             assert abs(a - b) < 1e-9, (g, got[g], want[g])
 
 
+def test_range_method_matches_buffer(spark, monkeypatch):
+    rnd = random.Random(4)
+    rows = [(g, float(rnd.randint(0, 300)), rnd.randint(1, 3)) for g in ("a", "b") for _ in range(800)]
+    df = spark.createDataFrame(rows, "g string, x double, w long")
+    monkeypatch.setattr(O, "SINGLE_BUFFER_MAX", 0)
+    got = {r.g: (r.q1, r.q3) for r in O.exact_quantiles(df, ["g"], "x", "w", [0.25, 0.75], ["q1", "q3"]).collect()}
+    want = {r.g: tuple(r.q) for r in df.groupBy("g").agg(F.percentile("x", [0.25, 0.75], F.col("w")).alias("q")).collect()}
+    for g in want:
+        assert all(abs(a - b) < 1e-9 for a, b in zip(got[g], want[g]))
+
+
 def test_global_row_number_is_gap_free(spark):
     rnd = random.Random(2)
     rows = [(rnd.randint(0, 100), i) for i in range(1000)]
