@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 SINGLE_BUFFER_MAX = 1_000_000
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _by_range(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partition on ``order``; without a count, adaptive execution may merge
+    neighbouring ranges, which keeps partition ids in key order."""
+    if partitions:
+        return df.repartitionByRange(partitions, *order)
+    return df.repartitionByRange(*order)
 
 
 def exact_quantiles(weighted: DataFrame, keys: list[str], value: str, weight: str,
@@ -53,7 +57,7 @@ def _range_quantiles(w: DataFrame, ks: list[str], value: str, probs: list[float]
                      partitions: int | None) -> DataFrame:
     """Exact quantiles of (keys.., value, _w) rows via range-partitioned running counts."""
     order = [F.col(k).asc_nulls_first() for k in ks] + [F.col(value).asc()]
-    ranged = w.repartitionByRange(_partitions(w, partitions), *order).withColumn("_pid", F.spark_partition_id())
+    ranged = _by_range(w, order, partitions).withColumn("_pid", F.spark_partition_id())
     totals = ranged.groupBy("_pid", *ks).agg(F.sum("_w").alias("_pw"))
     offs = (totals.withColumn("_off", F.sum("_pw").over(Window.partitionBy(*ks).orderBy("_pid")) - F.col("_pw"))
                   .withColumn("_n", F.sum("_pw").over(Window.partitionBy(*ks)))
@@ -90,7 +94,7 @@ def _range_quantiles(w: DataFrame, ks: list[str], value: str, probs: list[float]
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number",
                       partitions: int | None = None) -> DataFrame:
     """``df`` with a 1-based, gap-free position in ``order`` (ties broken arbitrarily but stably)."""
-    ranged = df.repartitionByRange(_partitions(df, partitions), *order).withColumn("_pid", F.spark_partition_id())
+    ranged = _by_range(df, order, partitions).withColumn("_pid", F.spark_partition_id())
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     offs = counts.withColumn("_off", F.sum("_c").over(Window.orderBy("_pid")) - F.col("_c")).select("_pid", "_off")
     local = ranged.withColumn("_r", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))

@@ -133,12 +133,12 @@ def monotonic_wide(df: DataFrame, order: list[str], values: dict[str, Column],
     are monotonic both ways.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     okeys = [F.col(f"`{c}`").asc_nulls_first() for c in order]
     labels = list(values)
     cols = [F.col(f"`{c}`") for c in order] + [values[k].alias(f"_v{i}") for i, k in enumerate(labels)]
     sel = df.select(*cols)
-    sorted_parts = sel.repartitionByRange(n, *okeys).sortWithinPartitions(*okeys)
+    ranged = sel.repartitionByRange(partitions, *okeys) if partitions else sel.repartitionByRange(*okeys)
+    sorted_parts = ranged.sortWithinPartitions(*okeys)
     vcols = [f"_v{i}" for i in range(len(labels))]
     summaries = sorted_parts.select(*vcols).mapInPandas(_wide_folder(vcols), SUMMARY_SCHEMA)
     flags = _combine(summaries)
@@ -157,13 +157,12 @@ def monotonic_long(cells: DataFrame, group_cols: list[str], order_col: str, valu
     cells hold one value per row; each group (e.g. dataset and column) is a
     sequence ordered by ``order_col``.  Groups may span many partitions.
     """
-    spark = cells.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     gkey = F.to_json(F.struct(*[F.col(c) for c in group_cols]))
     sel = cells.select(*[F.col(c) for c in group_cols], F.col(order_col), value.alias("v"),
                        gkey.alias("g"))
     okeys = [F.col(c).asc_nulls_first() for c in group_cols] + [F.col(order_col).asc_nulls_first()]
-    sorted_parts = sel.repartitionByRange(n, *okeys).sortWithinPartitions(*okeys)
+    ranged = sel.repartitionByRange(partitions, *okeys) if partitions else sel.repartitionByRange(*okeys)
+    sorted_parts = ranged.sortWithinPartitions(*okeys)
     summaries = sorted_parts.select("g", "v").mapInPandas(_long_folder(), SUMMARY_SCHEMA)
     flags = _combine(summaries)
     groups = sel.select("g", *group_cols).distinct()

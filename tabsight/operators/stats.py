@@ -150,7 +150,8 @@ def quartiles(freq: DataFrame, meta: DataFrame) -> DataFrame:
                              ["q1", "median", "q3"])
 
 
-def first_formats_of_table(df: DataFrame, scope: str, order: list[str]) -> DataFrame:
+def first_formats_of_table(df: DataFrame, scope: str, order: list[str],
+                           columns: list[str] | None = None) -> DataFrame:
     """(scope, ordinal, fmt): date format of the first date-like value.
 
     For every text column, the minimum of the row-order key over the values
@@ -159,7 +160,7 @@ def first_formats_of_table(df: DataFrame, scope: str, order: list[str]) -> DataF
     order_struct = F.struct(*[F.col(f"`{c}`") for c in order])
     trim_cols, idx_cols, aggs, ordinals = [], [], [], []
     for i, fld in enumerate(df.schema.fields):
-        if V.kind_of(fld.dataType) != V.KIND_STRING:
+        if V.kind_of(fld.dataType) != V.KIND_STRING or (columns is not None and fld.name not in columns):
             continue
         trim_cols.append(V.trimmed(F.col(f"`{fld.name}`")).alias(f"t{i}"))
         idx_cols.append(D.format_index(F.col(f"t{i}")).alias(f"i{i}"))

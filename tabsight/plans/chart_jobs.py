@@ -21,7 +21,7 @@ CONCENTRATION_DIMENSIONS = ["region", "product_category", "channel"]
 
 def first_format(df: DataFrame, column: str, order: list[str]) -> int | None:
     """Date format (1-based index) of the column's first date-like value."""
-    fmts = S.first_formats_of_table(df.select(*order), "t", order)
+    fmts = S.first_formats_of_table(df.select(*order), "t", order, columns=[column])
     ordinal = order.index(column)
     row = fmts.where(F.col("ordinal") == ordinal).select("fmt").first()
     return row.fmt if row else None

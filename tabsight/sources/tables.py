@@ -29,8 +29,13 @@ def spread(df: DataFrame) -> DataFrame:
     parallelism, rows are dealt round-robin over that many partitions; large
     tables (already split into many scan tasks) are returned unchanged.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 
