@@ -20,6 +20,7 @@ from tabsight.operators import charts as K
 from tabsight.operators import insights as I
 from tabsight.operators.cells import union_all
 from tabsight.operators.joins import lookup_join
+from tabsight.session import union_materialized
 from tabsight.operators.recommend import DATA_SCHEMA
 
 KEYS = ["scope"]
@@ -140,7 +141,7 @@ def chart_specs(wide: DataFrame, names: DataFrame) -> DataFrame:
     specs.append(_spec(st, names, "stacked_bar", 9, 60, n("sp"), n("m0"), n("ss"),
                        F.concat(_label(n("m0")), F.lit(" by "), _label(n("sp")), F.lit(" and "), _label(n("ss"))),
                        _data(label=n("p"), series=n("s"), value=n("value")), F.lit(True)))
-    return union_all(specs)
+    return union_materialized(specs)
 
 
 def _slot_name(col: Column) -> Column:
@@ -244,4 +245,4 @@ def insights(wide: DataFrame, names: DataFrame, roles: DataFrame, quality: DataF
                         "Computed from paired rows; correlation does not imply causation.",
                         "Use this relationship as a signal and check it against other segments before acting.",
                         F.array(_ck("scatter", a, b), _ck("scatter", b, a), _ck("correlation_heatmap", "metric_x", "metric_y"))))
-    return union_all(parts)
+    return union_materialized(parts)

@@ -62,3 +62,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{os.getpid()}-{os.urandom(6).hex()}")
+
+
+def union_materialized(frames):
+    """Union of small results, each materialised first.
+
+    Composite jobs combine many small per-family results; materialising each
+    one keeps every job's plan (and the task binaries shipped with it) small.
+    """
+    out = None
+    for f in frames:
+        m = cut_lineage(f)
+        out = m if out is None else out.unionByName(m)
+    return out
