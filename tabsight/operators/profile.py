@@ -82,7 +82,8 @@ class TableProfile:
 
     @cached_property
     def stats(self) -> DataFrame:
-        fmts = S.first_formats_of_table(self.df, self.scope, self.order)
+        dated = S.date_like_columns(self.frequencies, self.meta)
+        fmts = S.first_formats_of_table(self.df, self.scope, self.order, columns=dated)
         return S.column_stats(self.frequencies, self.meta, fmts).cache()
 
     @cached_property

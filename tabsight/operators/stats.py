@@ -126,6 +126,18 @@ def column_stats(freq: DataFrame, meta: DataFrame, first_formats: DataFrame) ->
         skew.alias("skew"), "all_integral", "zero_count", "negative_count", "octets")
 
 
+def date_like_columns(freq: DataFrame, meta: DataFrame) -> list[str]:
+    """Names of text columns with at least one value that reads as a date.
+
+    Checked on the distinct values (the frequency table), so the per-row
+    first-value search only runs for these columns.
+    """
+    f = freq.where(F.col("key").isNotNull()).join(meta.where(F.col("kind") == V.KIND_STRING), KEYS)
+    hits = (f.select("column_name", D.format_index(V.trimmed(F.col("key"))).alias("i"))
+             .where(F.col("i").isNotNull()).select("column_name").distinct().collect())
+    return [r.column_name for r in hits]
+
+
 def value_counts(freq: DataFrame) -> DataFrame:
     """(scope, ordinal, row_count, missing_count, non_missing, unique_count) from the frequency table alone."""
     cnt = F.col("cnt")
@@ -157,20 +169,22 @@ def first_formats_of_table(df: DataFrame, scope: str, order: list[str],
     For every text column, the minimum of the row-order key over the values
     that read as a date picks the first such value; one aggregate, no sort.
     """
-    order_struct = F.struct(*[F.col(f"`{c}`") for c in order])
     trim_cols, idx_cols, aggs, ordinals = [], [], [], []
     for i, fld in enumerate(df.schema.fields):
         if V.kind_of(fld.dataType) != V.KIND_STRING or (columns is not None and fld.name not in columns):
             continue
         trim_cols.append(V.trimmed(F.col(f"`{fld.name}`")).alias(f"t{i}"))
         idx_cols.append(D.format_index(F.col(f"t{i}")).alias(f"i{i}"))
-        aggs.append(F.min_by(F.col(f"i{i}"), F.when(F.col(f"i{i}").isNotNull(), F.col("_o"))).alias(f"f{i}"))
+        # The row-order struct is only built for rows holding a date-like value.
+        aggs.append(F.min_by(F.col(f"i{i}"), F.when(F.col(f"i{i}").isNotNull(),
+                                                     F.struct(*[F.col(f"`{c}`") for c in order]))).alias(f"f{i}"))
         ordinals.append(i)
     spark = df.sparkSession
     if not aggs:
         return spark.createDataFrame([], "scope string, ordinal int, fmt int")
-    trimmed = df.select(order_struct.alias("_o"), *trim_cols)
-    one = trimmed.select("_o", *idx_cols).agg(*aggs)
+    keep = [F.col(f"`{c}`") for c in order]
+    trimmed = df.select(*keep, *trim_cols)
+    one = trimmed.select(*keep, *idx_cols).agg(*aggs)
     return (one.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("ordinal"), F.col(f"f{i}").cast("int").alias("fmt")) for i in ordinals]))
         .alias("x"))
