@@ -227,6 +227,7 @@ def stacked_sums(df: DataFrame, primary: Column, secondary: Column, metric: Colu
     totals = pair.groupBy(*ks, "p").agg(F.sum("v").alias("t"))
     kept = _top_rows(totals, keys, [F.col("t").desc(), F.col("p")], n, "p_rank").select(*ks, "p", "p_rank")
     vocab = pair.select(*ks, "s").distinct()
-    grid = kept.join(vocab, ks, "inner") if ks else kept.crossJoin(F.broadcast(vocab))
+    # Every kept primary (at most n, broadcast) against every secondary value: the output itself.
+    grid = kept.join(vocab, ks, "inner") if ks else vocab.crossJoin(F.broadcast(kept))
     return (grid.join(pair, ks + ["p", "s"], "left")
                 .select(*ks, "p", F.col("p_rank").cast("int"), "s", F.coalesce("v", F.lit(0.0)).alias("value")))

@@ -164,21 +164,24 @@ def profile_store_rerun_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     records, columns = _inputs(spark, base_dir)
     root = store_dataset_profiles(spark, base_dir, records, columns)
-    ids = [r.dataset_id for r in columns.select("dataset_id").distinct().orderBy("dataset_id").collect()]
-    half = ids[: len(ids) // 2]
-    sub_cols = columns.where(F.col("dataset_id").isin(half))
-    sub_recs = records.where(F.col("dataset_id").isin(half))
+    ids = columns.select("dataset_id").distinct()
+    total = ids.count()
+    ranked = O.global_row_number(ids, [F.col("dataset_id")], "pos")
+    half = ranked.where(F.col("pos") <= total // 2).select("dataset_id")
+    sub_cols = columns.join(half, "dataset_id", "left_semi")
+    sub_recs = records.join(half, "dataset_id", "left_semi")
     store_dataset_profiles(spark, base_dir, sub_recs, sub_cols)
-    if half:
+    if total // 2 > 0:
         ds_rows, _ = profile_datasets(sub_recs, sub_cols)
-        stop_at = half[len(half) // 2]
-        broken = ds_rows.withColumn(
-            "quality_score", F.when(F.col("dataset_id") == stop_at, F.raise_error(F.lit("run stopped")))
-            .otherwise(F.col("quality_score")))
+        stop_at = ranked.where(F.col("pos") == max(1, total // 4)).select("dataset_id")
+        broken = ds_rows.join(stop_at.withColumn("_stop", F.lit(True)), "dataset_id", "left").withColumn(
+            "quality_score", F.when(F.col("_stop"), F.raise_error(F.lit("run stopped")))
+            .otherwise(F.col("quality_score"))).drop("_stop")
         try:
             sinks.replace_partitions(broken, f"{root}/dataset_profiles")
-        except Exception:
-            pass
+        except Exception as stopped:
+            if "run stopped" not in str(stopped):
+                raise
         store_dataset_profiles(spark, base_dir, sub_recs, sub_cols)
     return _stored_rows(spark, root, columns)
 
