@@ -7,6 +7,7 @@ the small per-column results cached so one job does not recompute them.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -150,6 +151,15 @@ class TableProfile:
 _SHARED: dict = {}
 
 
+def prepare_all(profiles: list["TableProfile"]) -> None:
+    """Resolve each profile's statistics and roles, one thread per profile."""
+    pending = [p for p in profiles if "roles" not in p.__dict__]
+    if len(pending) <= 1:
+        return
+    with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+        list(pool.map(lambda p: p.roles, pending))
+
+
 def _fingerprint(path: str):
     try:
         st = os.stat(path)

@@ -28,7 +28,15 @@ def table_profile(spark: SparkSession, base_dir: str, table: str) -> P.TableProf
 
 
 def table_profiles(spark: SparkSession, base_dir: str) -> list[P.TableProfile]:
-    return [table_profile(spark, base_dir, t) for t in PROFILED_TABLES]
+    """Profiles of the business tables, prepared concurrently.
+
+    Each profile makes small decisions on its own statistics (which columns
+    hold dates, which could be identifiers); those Spark jobs run for both
+    tables at the same time from separate threads.
+    """
+    profiles = [table_profile(spark, base_dir, t) for t in PROFILED_TABLES]
+    P.prepare_all(profiles)
+    return profiles
 
 
 def _union(frames):
