@@ -27,15 +27,17 @@ def table_profile(spark: SparkSession, base_dir: str, table: str) -> P.TableProf
                             lambda: read_table(spark, base_dir, table))
 
 
-def table_profiles(spark: SparkSession, base_dir: str) -> list[P.TableProfile]:
-    """Profiles of the business tables, prepared concurrently.
+def table_profiles(spark: SparkSession, base_dir: str, prepare: bool = True) -> list[P.TableProfile]:
+    """Profiles of the business tables.
 
-    Each profile makes small decisions on its own statistics (which columns
-    hold dates, which could be identifiers); those Spark jobs run for both
-    tables at the same time from separate threads.
+    With ``prepare``, the small decisions each profile makes on its own
+    statistics (which columns hold dates, which could be identifiers) run for
+    both tables at the same time from separate threads; jobs that only need
+    value counts skip them.
     """
     profiles = [table_profile(spark, base_dir, t) for t in PROFILED_TABLES]
-    P.prepare_all(profiles)
+    if prepare:
+        P.prepare_all(profiles)
     return profiles
 
 
@@ -81,7 +83,7 @@ def _stats(spark, base_dir):
 
 def distinct_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct non-missing values per column and their share."""
-    s = _union([p.counts for p in table_profiles(spark, base_dir)])
+    s = _union([p.counts for p in table_profiles(spark, base_dir, prepare=False)])
     return s.select(F.col("scope").alias("table_name"), "column_name", "non_missing",
                     "unique_count", V.percent(F.col("unique_count"), F.col("non_missing")).alias("unique_pct"))
 
@@ -113,7 +115,7 @@ def top_values_of(profile: P.TableProfile, k: int = 5) -> DataFrame:
 
 def top_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five most frequent values of each column with counts and shares."""
-    return _union([top_values_of(p) for p in table_profiles(spark, base_dir)])
+    return _union([top_values_of(p) for p in table_profiles(spark, base_dir, prepare=False)])
 
 
 def sample_values_of(df: DataFrame, order: list[str], k: int = 5) -> DataFrame:
@@ -154,7 +156,7 @@ def text_lengths_of(profile: P.TableProfile) -> DataFrame:
 
 def text_lengths_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average and longest text length of each column's values."""
-    return _union([text_lengths_of(p) for p in table_profiles(spark, base_dir)])
+    return _union([text_lengths_of(p) for p in table_profiles(spark, base_dir, prepare=False)])
 
 
 def parse_confidence_job(spark: SparkSession, base_dir: str) -> DataFrame:
