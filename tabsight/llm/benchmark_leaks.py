@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabsight._shipping import ship_by_value
 from tabsight.llm.near_duplicates import signature
-from tabsight.llm.tables import chunks, read_table, text_buffer
+from tabsight.llm.tables import chunks, read_table, shared, text_buffer
 from tabsight.llm.words import mix, rolling, shingle_sets, words_of
 
 COORDINATES = 64
@@ -97,6 +97,7 @@ def _item_blocks(benchmark: DataFrame, width: int) -> Iterator[list[tuple[int, n
 
 def _search(index, percent: int, width: int):
     def search(batches):
+        known = index()
         for part in chunks(batches, "text"):
             words, firsts = words_of(*text_buffer(part.column("text")), lower=True)
             if not len(words):
@@ -105,11 +106,11 @@ def _search(index, percent: int, width: int):
             ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
             shingles = mix(np.concatenate(sets))
             ids, rows = part.column("doc_id"), []
-            for text, item in sorted(index.value.candidates(shingles, ends)):
-                item_id, own = index.value.items[item]
-                shared = int(np.isin(own, shingles[ends[text]:ends[text + 1]]).sum())
-                if 100 * shared >= percent * len(own):
-                    rows.append((ids[text].as_py(), item_id, shared, len(own)))
+            for text, item in sorted(known.candidates(shingles, ends)):
+                item_id, own = known.items[item]
+                common = int(np.isin(own, shingles[ends[text]:ends[text + 1]]).sum())
+                if 100 * common >= percent * len(own):
+                    rows.append((ids[text].as_py(), item_id, common, len(own)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["doc_id", "item_id", "n_shared", "n_shingles"])
     return search
@@ -130,7 +131,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80, wi
     spark = docs.sparkSession
     found = spark.createDataFrame([], LEAKS)
     for block in _item_blocks(benchmark, width):
-        index = spark.sparkContext.broadcast(ItemIndex(block))
+        index = shared(spark, ItemIndex(block))
         found = found.union(docs.select("doc_id", "text").mapInArrow(_search(index, percent, width), LEAKS))
     return found
 

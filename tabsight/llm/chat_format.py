@@ -26,7 +26,8 @@ from tabsight._shipping import ship_by_value
 CONTROL = r"(/?s>|/?INST\]|/?ROLE\])"
 PLAIN = re.compile(rf"([<\[])(\\*){CONTROL}")
 ESCAPED = re.compile(rf"([<\[])\\(\\*){CONTROL}")
-TURN = re.compile(r"<s>(?:(\[INST\]) (.*?) \[/INST\]|\[ROLE\] (.*?)\n(.*?) \[/ROLE\]|(.*?))</s>", re.DOTALL)
+ASKED = ("[INST] ", " [/INST]")
+NAMED = ("[ROLE] ", " [/ROLE]")
 FORMATTED = "conv_id bigint, turn bigint, role string, formatted string, loss_start int, loss_end int"
 READ_BACK = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 
@@ -48,17 +49,30 @@ def _render(role: str, text: str) -> tuple[str, int, int]:
     return f"<s>[ROLE] {role}\n{text} [/ROLE]</s>", 0, 0
 
 
+def _inside(body: str, marks: tuple[str, str]) -> str | None:
+    first, last = marks
+    if len(body) >= len(first) + len(last) and body.startswith(first) and body.endswith(last):
+        return body[len(first):-len(last)]
+    return None
+
+
 def parse(formatted: str) -> list[tuple[str, str]]:
     """Roles and texts of rendered turns; a ValueError if anything else stands in ``formatted``."""
     turns, at = [], 0
     while at < len(formatted):
-        found = TURN.match(formatted, at)
-        if not found:
+        end = formatted.find("</s>", at)
+        if end < 0 or not formatted.startswith("<s>", at):
             raise ValueError(f"no turn at character {at}")
-        user, asked, role, said, answer = found.groups()
-        role, text = ("user", asked) if user else ("assistant", answer) if role is None else (role, said)
-        turns.append((unescape(role).replace("\\n", "\n").replace("\\\\", "\\") if not user and answer is None else role, unescape(text)))
-        at = found.end()
+        body = formatted[at + 3:end]
+        asked, named = _inside(body, ASKED), _inside(body, NAMED)
+        if asked is not None:
+            turns.append(("user", unescape(asked)))
+        elif named is not None and "\n" in named:
+            role, text = named.split("\n", 1)
+            turns.append((re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role)), unescape(text)))
+        else:
+            turns.append(("assistant", unescape(body)))
+        at = end + 4
     return turns
 
 
@@ -100,17 +114,19 @@ def formatted_turns(conversations: DataFrame) -> DataFrame:
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digests of sorted turns, one conversation after the other, without holding one whole."""
-    now, state = None, None
+    types = {"bigint": pa.int64(), "string": pa.string()}
+    schema = pa.schema([(name, types[kind]) for name, kind in (c.split() for c in READ_BACK.split(", "))])
+    now, state, done = None, None, []
 
-    def row():
+    def close():
         n, turns, chars, loss, length = state
-        return pa.RecordBatch.from_pylist([{"conv_id": now, "n_turns": n, "turns_sha256": turns.hexdigest(), "loss_chars": chars, "loss_sha256": loss.hexdigest(), "formatted_chars": length}])
+        done.append(dict(zip(schema.names, (now, n, turns.hexdigest(), chars, loss.hexdigest(), length))))
 
     for batch in batches:
         for conv_id, formatted, start, end in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "formatted", "loss_start", "loss_end"))):
             if state is None or conv_id != now:
                 if state:
-                    yield row()
+                    close()
                 now, state = conv_id, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
             for role, text in parse(formatted):
                 state[0] += 1
@@ -119,8 +135,11 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             state[2] += len(learnt)
             state[3].update(learnt.encode())
             state[4] += len(formatted)
+        yield pa.RecordBatch.from_pylist(done, schema)
+        done.clear()
     if state:
-        yield row()
+        close()
+    yield pa.RecordBatch.from_pylist(done, schema)
 
 
 def read_back(formatted: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabsight._shipping import ship_by_value
 from tabsight.llm.tables import chunks, read_table, text_buffer
@@ -86,6 +87,38 @@ def without_repeated_passages(docs: DataFrame, window: int = 35, id_column: str
     return texts.join(spans, "id", "left").mapInArrow(_kept_words, "id bigint, n_words bigint, n_removed bigint, kept_text string").withColumnRenamed("id", id_column)
 
 
+def _cut(batches):
+    for part in chunks(batches, "text"):
+        data, offsets = text_buffer(part.column("text"))
+        starts, _, firsts = word_bounds(data, offsets)
+        raw, spans, rest = data.tobytes(), part.column("spans"), part.column("document")
+        texts = []
+        for i, (a, b) in enumerate(zip(firsts[:-1].tolist(), firsts[1:].tolist())):
+            mask = mask_of(spans[i], b - a)
+            if mask is None:
+                texts.append(part.column("text")[i].as_py())
+            else:
+                # A word goes with the white space after it.
+                begins = np.append(starts[a:b], offsets[i + 1])
+                kept = np.flatnonzero(~mask)
+                texts.append(b"".join([raw[x:y] for x, y in zip(begins[kept].tolist(), begins[kept + 1].tolist())]).decode())
+        yield pa.RecordBatch.from_arrays([rest, pa.array(texts, pa.string())], ["document", "text"])
+
+
+def cut_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
+    """``docs`` with passages of ``window`` or more words that stand in it twice cut out of ``text``.
+
+    As ``without_repeated_passages``, but white space between the words left
+    stays as it is, and so do all other columns and all rows, even if nothing is
+    left of a text.
+    """
+    spans = repeated_word_spans(docs, window)
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    rows = docs.select(F.col("doc_id").alias("id"), "text", others.alias("document")).join(spans, "id", "left").select("text", "spans", "document")
+    cut = rows.mapInArrow(_cut, T.StructType([T.StructField("document", rows.schema["document"].dataType), T.StructField("text", T.StringType())]))
+    return cut.select(*[F.col("text") if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns])
+
+
 def repeated_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without passages of 35 words that stand in the corpus twice."""
     kept = without_repeated_passages(read_table(spark, base_dir, "documents"))
