@@ -23,7 +23,9 @@ from tabsight.llm.tables import chunks, text_buffer
 from tabsight.llm.words import mix, rolling
 
 PLACES = np.uint64((1 << 28) - 1)
-PACKED = "bucket int, ids binary, firsts binary, strings binary, anchors binary, sizes binary, n_bytes bigint, packed binary"
+PACKED = "bucket int, n_places bigint, n_strings bigint, n_bytes bigint, packed binary"
+CODEC = "zstd"
+COMPRESSION = 3
 SPANS = "id bigint, first bigint, last bigint"
 
 
@@ -72,6 +74,7 @@ def deal(texts: DataFrame, window: int, gram: int, buckets: int, units_of: Calla
     unit, and each unit's first and end byte.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec(CODEC, compression_level=COMPRESSION)
         for part in chunks(batches, "text"):
             data, offsets = text_buffer(part.column("text"))
             units, firsts, starts, ends = units_of(data, offsets)
@@ -95,41 +98,38 @@ def deal(texts: DataFrame, window: int, gram: int, buckets: int, units_of: Calla
             a, b = starts[begins[kept]][order], ends[(begins + counts + window - 2)[kept]][order]
             cuts = np.flatnonzero(np.diff(to[order], prepend=-1, append=buckets))
             for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                joined = b"".join([raw[x:y] for x, y in zip(a[i:j].tolist(), b[i:j].tolist())])
                 at = by[slice(*np.searchsorted(placed, [i, j]))]
-                rows.append((int(to[order[i]]), ids[at].astype(np.int64).tobytes(), firsts_in[at].astype(np.int32).tobytes(),
-                             (rank[strings[at]] - i).astype(np.int32).tobytes(), anchors[kept][order[i:j]].tobytes(),
-                             (b[i:j] - a[i:j]).astype(np.int32).tobytes(), len(joined), pa.compress(joined, "zstd", asbytes=True)))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "ids", "firsts", "strings", "anchors", "sizes", "n_bytes", "packed"]).cast(
-                pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in ("ids", "firsts", "strings", "anchors", "sizes")), ("n_bytes", pa.int64()), ("packed", pa.binary())]))
+                parts = [ids[at].astype(np.int64), firsts_in[at].astype(np.int32), (rank[strings[at]] - i).astype(np.int32), anchors[kept][order[i:j]], (b[i:j] - a[i:j]).astype(np.int32)]
+                joined = b"".join([*(p.tobytes() for p in parts), *(raw[x:y] for x, y in zip(a[i:j].tolist(), b[i:j].tolist()))])
+                rows.append((int(to[order[i]]), len(at), j - i, len(joined), codec.compress(joined, asbytes=True)))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+                                             ["bucket", "n_places", "n_strings", "n_bytes", "packed"])
     return texts.mapInArrow(pack, PACKED)
 
 
 def unpack(rows: pd.DataFrame) -> Strings:
     """Strings whose minimiser stands at one place only are left out: no window of theirs can repeat."""
-    ids, firsts, strings, anchors, sizes, n = [], [], [], [], [], 0
+    columns, texts, n = [], [], 0
     for r in rows.itertuples():
-        ids.append(np.frombuffer(r.ids, np.int64))
-        firsts.append(np.frombuffer(r.firsts, np.int32))
-        strings.append(np.frombuffer(r.strings, np.int32).astype(np.int64) + n)
-        anchors.append(np.frombuffer(r.anchors, np.uint64))
-        sizes.append(np.frombuffer(r.sizes, np.int32))
-        n += len(sizes[-1])
-    ids, firsts, strings, anchors = map(np.concatenate, (ids, firsts, strings, anchors))
+        raw, at, own = pa.decompress(r.packed, r.n_bytes, CODEC), 0, []
+        for kind, size in ((np.int64, r.n_places), (np.int32, r.n_places), (np.int32, r.n_places), (np.uint64, r.n_strings), (np.int32, r.n_strings)):
+            own.append(np.frombuffer(raw, kind, size, at))
+            at += own[-1].nbytes
+        own[2] = own[2].astype(np.int64) + n
+        columns.append(own)
+        texts.append(np.frombuffer(raw, np.uint8, offset=at))
+        n += r.n_strings
+    ids, firsts, strings, anchors, sizes = map(np.concatenate, zip(*columns))
     _, same = np.unique(anchors, return_inverse=True)
     live = np.bincount(same[strings])[same] > 1
     new = np.cumsum(live) - 1
-    parts, n = [], 0
-    for r, size in zip(rows.itertuples(), sizes):
-        own = live[n:n + len(size)]
-        n += len(size)
-        if own.any():
-            data = np.frombuffer(pa.decompress(r.packed, r.n_bytes, "zstd"), np.uint8)
-            parts.append(data[np.repeat(own, size)])
-    lengths = np.concatenate(sizes)[live].astype(np.int64)
+    data, n = [], 0
+    for own, text in zip(columns, texts):
+        data.append(text[np.repeat(live[n:n + len(own[4])], own[4])])
+        n += len(own[4])
+    lengths = sizes[live].astype(np.int64)
     at = live[strings]
-    return Strings(np.concatenate(parts) if parts else np.zeros(0, np.uint8), np.concatenate([[0], np.cumsum(lengths)]), anchors[live],
-                   ids[at], firsts[at].astype(np.int64), new[strings[at]])
+    return Strings(np.concatenate(data), np.concatenate([[0], np.cumsum(lengths)]), anchors[live], ids[at], firsts[at].astype(np.int64), new[strings[at]])
 
 
 def spans_of(found: Strings, owners: np.ndarray, places: np.ndarray, window: int) -> pd.DataFrame:

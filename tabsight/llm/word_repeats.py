@@ -19,7 +19,7 @@ from tabsight.llm.tables import chunks, read_table, text_buffer
 from tabsight.llm.windows import SPANS, covered, deal, mask_of, spans_of, unpack
 from tabsight.llm.words import hash_words, rolling, word_bounds, words_of
 
-GRAM = 10
+GRAM = 5
 
 
 def _units(data, offsets):
