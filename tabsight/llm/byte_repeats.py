@@ -14,18 +14,18 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsight._shipping import ship_by_value
 from tabsight.llm.tables import chunks, read_table, text_buffer
-from tabsight.llm.windows import SPANS, covered, deal, mask_of, spans_of, unpack
+from tabsight.llm.windows import Strings, deal, mask_of, repeated_spans
 from tabsight.llm.words import mix, rolling
 
 GRAM = 8
 DIGIT = 40
+CHUNK = 2 << 20
 
 
 def _units(data, offsets):
@@ -55,8 +55,7 @@ def same_prefix(data: np.ndarray, suffixes: np.ndarray, groups: np.ndarray, weig
 
 
 def _sort(length: int):
-    def sort(rows: pd.DataFrame) -> pd.DataFrame:
-        found = unpack(rows)
+    def sort(found: Strings) -> tuple[np.ndarray, np.ndarray]:
         weights = np.bincount(found.strings, minlength=len(found.anchors))
         n = np.maximum(np.diff(found.offsets) - length + 1, 0)
         owners = np.repeat(np.arange(len(n)), n)
@@ -69,7 +68,7 @@ def _sort(length: int):
         ahead = hits[np.searchsorted(hits, suffixes)] - suffixes if len(suffixes) else suffixes
         _, anchors = np.unique(found.anchors, return_inverse=True)
         left = same_prefix(found.data.astype(np.uint64), suffixes, anchors[owners] * length + ahead, weights[owners], length)
-        return spans_of(found, owners[left], places[left], length)
+        return owners[left], places[left]
     return sort
 
 
@@ -80,7 +79,7 @@ def repeated_byte_spans(docs: DataFrame, length: int = 200, id_column: str = "do
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text")).where("id is not null and text is not null")
     buckets = buckets or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return covered(deal(texts, length, GRAM, buckets, _units).groupBy("bucket").applyInPandas(_sort(length), SPANS))
+    return repeated_spans(deal(texts, length, GRAM, buckets, _units, CHUNK), _sort(length), length)
 
 
 def _kept_bytes(batches):

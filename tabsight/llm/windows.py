@@ -19,16 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsight._shipping import ship_by_value
-from tabsight.llm.tables import chunks, text_buffer
+from tabsight.llm.tables import CHUNK_BYTES, chunks, text_buffer
 from tabsight.llm.words import mix, rolling
 
 PLACES = np.uint64((1 << 28) - 1)
 PACKED = "bucket int, n_places bigint, n_strings bigint, n_bytes bigint, packed binary"
 CODEC = "zstd"
 COMPRESSION = 3
+PART_BYTES = 2 << 20
 SPANS = "id bigint, first bigint, last bigint"
 
 
+NO_SPANS = pd.DataFrame({"id": [], "first": [], "last": []}).astype("int64")
+
+
 @dataclass
 class Strings:
     """Packed strings of one bucket: their bytes end to end, offsets, minimisers, and every place where they stand."""
@@ -67,7 +71,7 @@ def super_kmers(units: np.ndarray, firsts: np.ndarray, window: int, gram: int) -
     return begins, ends - begins, least[begins] >> np.uint64(28)
 
 
-def deal(texts: DataFrame, window: int, gram: int, buckets: int, units_of: Callable) -> DataFrame:
+def deal(texts: DataFrame, window: int, gram: int, buckets: int, units_of: Callable, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row per bucket and chunk of ``texts`` (columns ``id`` and ``text``), holding the strings of that bucket.
 
     ``units_of(data, offsets)`` returns units, per text the index of its first
@@ -75,7 +79,7 @@ def deal(texts: DataFrame, window: int, gram: int, buckets: int, units_of: Calla
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec(CODEC, compression_level=COMPRESSION)
-        for part in chunks(batches, "text"):
+        for part in chunks(batches, "text", chunk_bytes):
             data, offsets = text_buffer(part.column("text"))
             units, firsts, starts, ends = units_of(data, offsets)
             begins, counts, anchors = super_kmers(units, firsts, window, gram)
@@ -107,8 +111,11 @@ def deal(texts: DataFrame, window: int, gram: int, buckets: int, units_of: Calla
     return texts.mapInArrow(pack, PACKED)
 
 
-def unpack(rows: pd.DataFrame) -> Strings:
-    """Strings whose minimiser stands at one place only are left out: no window of theirs can repeat."""
+def unpack(rows: pd.DataFrame) -> Iterator[Strings]:
+    """The strings of a bucket, in parts of about ``PART_BYTES``; those with the same minimiser stay together.
+
+    Strings whose minimiser stands at one place only are left out: no window of theirs can repeat.
+    """
     columns, texts, n = [], [], 0
     for r in rows.itertuples():
         raw, at, own = pa.decompress(r.packed, r.n_bytes, CODEC), 0, []
@@ -122,14 +129,15 @@ def unpack(rows: pd.DataFrame) -> Strings:
     ids, firsts, strings, anchors, sizes = map(np.concatenate, zip(*columns))
     _, same = np.unique(anchors, return_inverse=True)
     live = np.bincount(same[strings])[same] > 1
-    new = np.cumsum(live) - 1
-    data, n = [], 0
-    for own, text in zip(columns, texts):
-        data.append(text[np.repeat(live[n:n + len(own[4])], own[4])])
-        n += len(own[4])
-    lengths = sizes[live].astype(np.int64)
-    at = live[strings]
-    return Strings(np.concatenate(data), np.concatenate([[0], np.cumsum(lengths)]), anchors[live], ids[at], firsts[at].astype(np.int64), new[strings[at]])
+    part = np.cumsum(np.bincount(same[live], sizes[live], minlength=len(same) and same.max() + 1)) // PART_BYTES
+    part = np.where(live, part[same], -1)
+    for p in np.unique(part[live]):
+        own, data, n = part == p, [], 0
+        for column, text in zip(columns, texts):
+            data.append(text[np.repeat(own[n:n + len(column[4])], column[4])])
+            n += len(column[4])
+        new, at = np.cumsum(own) - 1, own[strings]
+        yield Strings(np.concatenate(data), np.concatenate([[0], np.cumsum(sizes[own], dtype=np.int64)]), anchors[own], ids[at], firsts[at].astype(np.int64), new[strings[at]])
 
 
 def spans_of(found: Strings, owners: np.ndarray, places: np.ndarray, window: int) -> pd.DataFrame:
@@ -138,7 +146,7 @@ def spans_of(found: Strings, owners: np.ndarray, places: np.ndarray, window: int
     ``owners`` and ``places`` name each repeated window by its string and its place there, in order.
     """
     if not len(owners):
-        return pd.DataFrame({"id": [], "first": [], "last": []}).astype("int64")
+        return NO_SPANS
     breaks = np.flatnonzero(np.concatenate([[True], (np.diff(owners) != 0) | (np.diff(places) != 1), [True]]))
     string, first, last = owners[breaks[:-1]], places[breaks[:-1]], places[breaks[1:] - 1] + window
     begins, ends = np.searchsorted(string, found.strings), np.searchsorted(string, found.strings, side="right")
@@ -148,6 +156,17 @@ def spans_of(found: Strings, owners: np.ndarray, places: np.ndarray, window: int
     return pd.DataFrame({"id": np.repeat(found.ids, n), "first": base + first[runs], "last": base + last[runs]})
 
 
+def repeated_spans(dealt: DataFrame, repeated: Callable[[Strings], tuple[np.ndarray, np.ndarray]], window: int) -> DataFrame:
+    """Runs under repeated windows of each text, as one row of ``id`` and ``spans``.
+
+    ``repeated`` finds the windows that stand at more than one place, by their string and their place in it, in order.
+    """
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([NO_SPANS, *(spans_of(found, *repeated(found), window) for found in unpack(rows))])
+
+    return covered(dealt.groupBy("bucket").applyInPandas(search, SPANS))
+
+
 def covered(spans: DataFrame) -> DataFrame:
     """All spans of a text together, as one row of the columns ``id`` and ``spans``."""
     return spans.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))

@@ -8,7 +8,6 @@ are counted exactly.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import types as T
 
 from tabsight._shipping import ship_by_value
 from tabsight.llm.tables import chunks, read_table, text_buffer
-from tabsight.llm.windows import SPANS, covered, deal, mask_of, spans_of, unpack
+from tabsight.llm.windows import Strings, deal, mask_of, repeated_spans
 from tabsight.llm.words import hash_words, rolling, word_bounds, words_of
 
 GRAM = 5
@@ -28,8 +27,7 @@ def _units(data, offsets):
 
 
 def _count(window: int):
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        found = unpack(rows)
+    def count(found: Strings) -> tuple[np.ndarray, np.ndarray]:
         words, firsts = words_of(found.data, found.offsets)
         weights = np.bincount(found.strings, minlength=len(found.offsets) - 1)
         n = np.maximum(np.diff(firsts) - window + 1, 0)
@@ -41,7 +39,7 @@ def _count(window: int):
         times = np.add.reduceat(weights[owners[order]], runs) if len(runs) else runs
         repeated = np.zeros(len(windows), bool)
         repeated[order] = np.repeat(times > 1, np.diff(runs, append=len(windows)))
-        return spans_of(found, owners[repeated], places[repeated], window)
+        return owners[repeated], places[repeated]
     return count
 
 
@@ -53,7 +51,7 @@ def repeated_word_spans(docs: DataFrame, window: int = 35, id_column: str = "doc
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text")).where("id is not null and text is not null")
     buckets = buckets or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = deal(texts, window, min(GRAM, window), buckets, _units)
-    return covered(dealt.groupBy("bucket").applyInPandas(_count(window), SPANS))
+    return repeated_spans(dealt, _count(window), window)
 
 
 def _kept_words(batches):
