@@ -23,7 +23,7 @@ from tabsight.llm.tables import chunks, read_table, text_buffer
 from tabsight.llm.windows import Strings, deal, mask_of, repeated_spans
 from tabsight.llm.words import mix, rolling
 
-GRAM = 8
+GRAM = 20
 DIGIT = 40
 CHUNK = 2 << 20
 
@@ -36,22 +36,23 @@ def _units(data, offsets):
 def same_prefix(data: np.ndarray, suffixes: np.ndarray, groups: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
     """Indices of the suffixes whose first ``length`` bytes are those of another one, or of one that counts twice.
 
-    ``groups`` is the digit that they are already sorted by.
+    ``groups`` numbers the digit that is known already.
     """
-    left = np.arange(len(suffixes))
-    for depth in range(0, length, DIGIT):
-        if not len(left):
+    left, done = np.arange(len(suffixes)), []
+    for depth in range(0, length + DIGIT, DIGIT):
+        # A suffix alone in its group is settled: it repeats if it stands at several places.
+        order = left[np.argsort(groups, kind="stable")]
+        alone = np.bincount(groups, minlength=1)[np.sort(groups)] == 1
+        done.append(order[alone & (weights[order] > 1)])
+        left, groups = order[~alone], np.sort(groups)[~alone]
+        if depth >= length or not len(left):
             break
         digits = rolling(data, min(DIGIT, length - depth))[suffixes[left] + depth]
         order = np.lexsort((digits, groups))
         new = np.ones(len(order), bool)
         new[1:] = (np.diff(groups[order]) != 0) | (np.diff(digits[order]) != 0)
-        begins = np.flatnonzero(new)
-        lengths = np.diff(begins, append=len(order))
-        together = np.repeat(np.add.reduceat(weights[left[order]], begins) > 1, lengths)
-        groups = np.repeat(np.arange(len(begins)), lengths)[together]
-        left = left[order[together]]
-    return np.sort(left)
+        left, groups = left[order], np.cumsum(new) - 1
+    return np.sort(np.concatenate([left, *done]))
 
 
 def _sort(length: int):
@@ -67,7 +68,7 @@ def _sort(length: int):
         hits = np.flatnonzero(grams == whole)
         ahead = hits[np.searchsorted(hits, suffixes)] - suffixes if len(suffixes) else suffixes
         _, anchors = np.unique(found.anchors, return_inverse=True)
-        left = same_prefix(found.data.astype(np.uint64), suffixes, anchors[owners] * length + ahead, weights[owners], length)
+        left = same_prefix(found.data.astype(np.uint64), suffixes, np.unique(anchors[owners] * length + ahead, return_inverse=True)[1], weights[owners], length)
         return owners[left], places[left]
     return sort
 

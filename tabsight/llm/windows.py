@@ -25,7 +25,7 @@ from tabsight.llm.words import mix, rolling
 PLACES = np.uint64((1 << 28) - 1)
 PACKED = "bucket int, n_places bigint, n_strings bigint, n_bytes bigint, packed binary"
 CODEC = "zstd"
-COMPRESSION = 3
+COMPRESSION = 5
 PART_BYTES = 2 << 20
 SPANS = "id bigint, first bigint, last bigint"
 
@@ -136,8 +136,12 @@ def unpack(rows: pd.DataFrame) -> Iterator[Strings]:
         for column, text in zip(columns, texts):
             data.append(text[np.repeat(own[n:n + len(column[4])], column[4])])
             n += len(column[4])
+        # Equal strings are one string that stands at all their places.
+        raw, ends, seen = np.concatenate(data).tobytes(), np.cumsum(sizes[own], dtype=np.int64), {}
+        first = np.array([seen.setdefault(raw[x:y], len(seen)) for x, y in zip((ends - sizes[own]).tolist(), ends.tolist())])
         new, at = np.cumsum(own) - 1, own[strings]
-        yield Strings(np.concatenate(data), np.concatenate([[0], np.cumsum(sizes[own], dtype=np.int64)]), anchors[own], ids[at], firsts[at].astype(np.int64), new[strings[at]])
+        yield Strings(np.frombuffer(b"".join(seen), np.uint8), np.concatenate([[0], np.cumsum([len(s) for s in seen])]), anchors[own][np.unique(first, return_index=True)[1]],
+                      ids[at], firsts[at].astype(np.int64), first[new[strings[at]]])
 
 
 def spans_of(found: Strings, owners: np.ndarray, places: np.ndarray, window: int) -> pd.DataFrame:
