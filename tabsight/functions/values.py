@@ -79,18 +79,23 @@ def is_boolean_text(text: Column) -> Column:
 def double_text(col: Column) -> Column:
     """Shortest plain decimal text of a double; integral values lose '.0'.
 
-    Spark prints large and tiny doubles in scientific notation; the shortest
-    round-trip digits are re-read as a decimal and printed plainly, with
-    trailing zeros removed.  -0.0 prints as 0.  NaN and null give null.
+    Spark prints the shortest digits that read back as the same double, for
+    large and tiny values with an exponent; the point is moved to its place.
+    -0.0 prints as 0.  NaN and null give null, infinities their names.
     """
-    x = F.when(col == 0, F.lit(0.0)).otherwise(col)
-    short = x.cast("string")
-    dec = short.try_cast("decimal(38,18)")
-    plain = F.regexp_replace(F.regexp_replace(dec.cast("string"), r"0+$", ""), r"\.$", "")
+    short = F.abs(col).cast("string")
+    mantissa = F.substring_index(short, "E", 1)
+    whole = F.substring_index(mantissa, ".", 1)
+    digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"(?<=\d)0+$", "")
+    point = F.length(whole) + F.when(short.contains("E"), F.substring_index(short, "E", -1).cast("int")).otherwise(0)
+    size = F.length(digits)
+    plain = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+             .when(point >= size, F.rpad(digits, point, "0"))
+             .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, size))))
     return (F.when(col.isNull() | F.isnan(col), F.lit(None).cast("string"))
-            .when(x == 0, F.lit("0"))
-            .when(F.isnull(dec) | (F.abs(x) < F.lit(1e-6)), short)
-            .otherwise(plain))
+            .when(col == 0, F.lit("0"))
+            .when(F.abs(col) == float("inf"), col.cast("string"))
+            .otherwise(F.concat(F.when(col < 0, "-").otherwise(""), plain)))
 
 
 def text_form(col: Column, dtype: T.DataType) -> Column:

@@ -21,6 +21,7 @@ from tabsight.operators import insights as I
 from tabsight.operators.cells import union_all
 from tabsight.operators.joins import lookup_join
 from tabsight.session import union_materialized
+from tabsight.operators.wording import EXPLANATION, RECOMMENDATION
 from tabsight.operators.recommend import DATA_SCHEMA
 
 KEYS = ["scope"]
@@ -176,23 +177,23 @@ def insights(wide: DataFrame, names: DataFrame, roles: DataFrame, quality: DataF
     none = F.array().cast(f"array<{CHART_KEY}>")
     parts = []
     q = I.quality_findings(roles, quality).withColumnRenamed("scope", "table_name")
-    qt = (F.when(n("metric") == "duplicate_row_count", F.lit("Duplicate rows found"))
-           .when(n("metric") == "missing_percentage", F.concat(n("column_name"), F.lit(" is often missing")))
-           .when(n("metric") == "quality_score", F.lit("Data quality score is low"))
-           .otherwise(F.concat(n("column_name"), F.lit(" has missing values in an analytic column"))))
+    qt = (F.when(n("metric") == "duplicate_row_count", F.lit("Some rows occur more than once"))
+           .when(n("metric") == "missing_percentage", F.concat(n("column_name"), F.lit(" is empty in many rows")))
+           .when(n("metric") == "quality_score", F.lit("This table needs cleaning before use"))
+           .otherwise(F.concat(n("column_name"), F.lit(" has gaps that affect charts and totals"))))
     parts.append(_unify(q, names, 1, n("insight_type"), n("metric"),
                         F.filter(F.array(n("column_name")), lambda c: c.isNotNull()), qt,
                         F.format_string("%s: %.2f", n("metric"), n("value")), n("value"), n("rows_affected"),
-                        F.concat(F.lit("profile "), n("metric")), "Computed from the column and dataset profile.",
-                        "Review and resolve the affected records before relying on totals and averages.", none))
+                        F.concat(F.lit("profile "), n("metric")), EXPLANATION["quality"],
+                        RECOMMENDATION["quality"], none))
     t = I.trend(wide, None, n("t0_day"), "m0_num", keys=KEYS)
     parts.append(_unify(t, names, 2, F.lit("trend"), F.lit("period_change_percentage"), F.array(n("t0"), n("m0")),
                         F.format_string("%s changed %.2f%% from first to last day", _label(n("m0")), n("change_pct")),
                         F.format_string("%s moved from %.2f to %.2f.", _label(n("m0")), n("first_value"), n("last_value")),
                         n("change_pct"), n("rows_affected"),
                         F.format_string("sum(%s) per day of %s, last vs first day", n("m0"), n("t0")),
-                        "Daily totals compare the earliest and latest day with data.",
-                        "Compare the latest period with earlier periods to check whether the change persists.",
+                        EXPLANATION["trend"],
+                        RECOMMENDATION["trend"],
                         F.array(_ck("line", n("t0"), n("m0")))))
     c = I.top_category(wide, None, "d0_txt", "m0_num", keys=KEYS)
     parts.append(_unify(c, names, 3, n("insight_type"), F.lit("top_category_share"), F.array(n("d0"), n("m0")),
@@ -200,8 +201,8 @@ def insights(wide: DataFrame, names: DataFrame, roles: DataFrame, quality: DataF
                         F.format_string("%s accounts for %.2f%% of total %s.", n("top_value"), n("share_pct"),
                                         _label(n("m0"))),
                         n("share_pct"), n("rows_affected"), F.format_string("sum(%s) by %s / total", n("m0"), n("d0")),
-                        "Share of the largest group in the metric total.",
-                        "Review dependence on the largest group and compare it with the other groups.",
+                        EXPLANATION["share"],
+                        RECOMMENDATION["share"],
                         F.array(_ck("bar", n("d0"), n("m0")), _ck("horizontal_bar", n("d0"), n("m0"), "concentration"))))
     g = I.segment_ratio(wide, None, "d0_txt", "m0_num", keys=KEYS)
     parts.append(_unify(g, names, 4, F.lit("segment_difference"), F.lit("highest_to_lowest_mean_ratio"),
@@ -211,8 +212,8 @@ def insights(wide: DataFrame, names: DataFrame, roles: DataFrame, quality: DataF
                         F.format_string("Mean %s: %s %.2f vs %s %.2f.", _label(n("m0")), n("highest"), n("highest_mean"),
                                         n("lowest"), n("lowest_mean")),
                         n("ratio"), n("rows_affected"), F.format_string("mean(%s) by %s, highest / lowest", n("m0"), n("d0")),
-                        "Ratio of the highest to the lowest group mean.",
-                        "Compare the highest and lowest groups to find what drives the difference.",
+                        EXPLANATION["segments"],
+                        RECOMMENDATION["segments"],
                         F.array(_ck("box_plot", n("d0"), n("m0")), _ck("bar", n("d0"), n("m0")))))
     metrics = [f"m{i}_num" for i in range(4)]
     freq = I.metric_frequencies(wide, metrics, keys=KEYS)
@@ -221,28 +222,28 @@ def insights(wide: DataFrame, names: DataFrame, roles: DataFrame, quality: DataF
     o = o.withColumn("_r", F.row_number().over(Window.partitionBy("table_name").orderBy("pos"))).where(F.col("_r") <= 2)
     col = _slot_name(n("column_name"))
     parts.append(_unify(o, names, 5, F.lit("outlier"), F.lit("iqr_outlier_count"), F.array(col),
-                        F.concat(col, F.lit(" contains outliers")),
-                        F.format_string("%d values (%.2f%%) fall outside the IQR fences.", n("outliers"), n("outlier_pct")),
+                        F.concat(col, F.lit(" has values far from the rest")),
+                        F.format_string("%d values (%.2f%%) lie outside the usual range.", n("outliers"), n("outlier_pct")),
                         n("outliers"), n("outliers"),
                         F.concat(F.lit("values outside Q1 - 1.5*IQR .. Q3 + 1.5*IQR of "), col),
-                        "The IQR rule flags values far from the central distribution.",
-                        "Inspect the outlier records before using averages or totals of this metric.",
+                        EXPLANATION["outlier"],
+                        RECOMMENDATION["outlier"],
                         F.array(_ck("histogram", col, None))))
     d = I.distribution_flags(wide, None, metrics, shapes=shapes, keys=KEYS)
     d = d.withColumn("_r", F.row_number().over(Window.partitionBy("table_name").orderBy("pos"))).where(F.col("_r") <= 2)
     parts.append(_unify(d, names, 7, F.lit("distribution"), n("kind"), F.array(col),
-                        F.concat(col, F.lit(" has an uneven distribution ("), n("kind"), F.lit(")")),
+                        F.concat(col, F.lit(" is spread unevenly ("), n("kind"), F.lit(")")),
                         F.format_string("%s of %s is %.2f.", n("kind"), col, n("value")), n("value"), n("n"),
                         F.concat(n("kind"), F.lit("("), col, F.lit(")")),
-                        "Shape statistics of the valid numeric values.",
-                        "Use medians or percentile views alongside averages when presenting this metric.", none))
+                        EXPLANATION["distribution"],
+                        RECOMMENDATION["distribution"], none))
     p = I.strongest_pairs(wide, None, [f"m{i}_num" for i in range(8)], keys=KEYS)
     a, b = _slot_name(n("column_a")), _slot_name(n("column_b"))
     parts.append(_unify(p, names, 6, F.lit("correlation"), F.lit("pearson_correlation"), F.array(a, b),
-                        F.format_string("%s and %s have a strong %s correlation", a, b, n("direction")),
+                        F.format_string("%s and %s move together (%s)", a, b, n("direction")),
                         F.format_string("Pearson r between %s and %s is %.2f.", a, b, n("r")), n("r"), n("pairs"),
                         F.format_string("pearson_corr(%s, %s)", a, b),
-                        "Computed from paired rows; correlation does not imply causation.",
-                        "Use this relationship as a signal and check it against other segments before acting.",
+                        EXPLANATION["correlation"],
+                        RECOMMENDATION["correlation"],
                         F.array(_ck("scatter", a, b), _ck("scatter", b, a), _ck("correlation_heatmap", "metric_x", "metric_y"))))
     return union_materialized(parts)

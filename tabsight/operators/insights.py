@@ -180,7 +180,7 @@ def distribution_flags(df: DataFrame, scope: str, metrics: list[str], shapes: Da
     zero = pct(F.col("zero_count"), F.col("n"))
     is_skew = F.abs(F.col("skew")) >= SKEW_MIN
     is_cv = ~is_skew & (F.col("mean") != 0) & (cv >= CV_MIN)
-    is_zero = ~is_skew & ~F.coalesce(is_cv, F.lit(False)) & (zero >= ZERO_SHARE_MIN)
+    is_zero = ~is_skew & ~F.coalesce(is_cv, F.lit(False)) & (100 * F.col("zero_count") >= ZERO_SHARE_MIN * F.col("n"))
     is_skew = F.coalesce(is_skew, F.lit(False))
     is_cv = F.coalesce(is_cv, F.lit(False))
     kind = F.when(is_skew, "skew").when(is_cv, "coefficient_of_variation").when(is_zero, "zero_share")

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabsight.session import cut_lineage
+
 
 
 # Largest number of distinct values per group that one aggregation buffer may
@@ -29,6 +31,11 @@ def _by_range(df: DataFrame, order: list[Column], partitions: int | None) -> Dat
     return df.repartitionByRange(*order)
 
 
+def _numbered_ranges(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """``df`` by range with its partition numbers, written once: every later read sees the same partitions."""
+    return cut_lineage(_by_range(df, order, partitions).withColumn("_pid", F.spark_partition_id()))
+
+
 def exact_quantiles(weighted: DataFrame, keys: list[str], value: str, weight: str,
                     probs: list[float], names: list[str], partitions: int | None = None,
                     distinct: bool = False) -> DataFrame:
@@ -57,7 +64,7 @@ def _range_quantiles(w: DataFrame, ks: list[str], value: str, probs: list[float]
                      partitions: int | None) -> DataFrame:
     """Exact quantiles of (keys.., value, _w) rows via range-partitioned running counts."""
     order = [F.col(k).asc_nulls_first() for k in ks] + [F.col(value).asc()]
-    ranged = _by_range(w, order, partitions).withColumn("_pid", F.spark_partition_id())
+    ranged = _numbered_ranges(w, order, partitions)
     totals = ranged.groupBy("_pid", *ks).agg(F.sum("_w").alias("_pw"))
     offs = (totals.withColumn("_off", F.sum("_pw").over(Window.partitionBy(*ks).orderBy("_pid")) - F.col("_pw"))
                   .withColumn("_n", F.sum("_pw").over(Window.partitionBy(*ks)))
@@ -94,7 +101,7 @@ def _range_quantiles(w: DataFrame, ks: list[str], value: str, probs: list[float]
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number",
                       partitions: int | None = None) -> DataFrame:
     """``df`` with a 1-based, gap-free position in ``order`` (ties broken arbitrarily but stably)."""
-    ranged = _by_range(df, order, partitions).withColumn("_pid", F.spark_partition_id())
+    ranged = _numbered_ranges(df, order, partitions)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     offs = counts.withColumn("_off", F.sum("_c").over(Window.orderBy("_pid")) - F.col("_c")).select("_pid", "_off")
     local = ranged.withColumn("_r", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))

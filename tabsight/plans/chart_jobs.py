@@ -19,25 +19,15 @@ SNAPSHOT_METRICS = ["monthly_revenue", "product_usage_score", "support_tickets",
 CONCENTRATION_DIMENSIONS = ["region", "product_category", "channel"]
 
 
-def first_format(df: DataFrame, column: str, order: list[str]) -> int | None:
-    """Date format (1-based index) of the column's first date-like value."""
-    fmts = S.first_formats_of_table(df.select(*order), "t", order, columns=[column])
-    ordinal = order.index(column)
-    row = fmts.where(F.col("ordinal") == ordinal).select("fmt").first()
-    return row.fmt if row else None
-
-
-def order_day(df: DataFrame, column: str, leading: list[str]) -> F.Column:
-    """Calendar day of a text date column, read in its first value's format."""
-    order = S.row_order(df, leading)
-    fmt = first_format(df, column, order) or D.ISO_DAY
-    return F.to_date(D.parse_with_format(F.col(column), fmt))
+def order_day(column: str) -> F.Column:
+    """Calendar day of a text column where it is a real date written yyyy-MM-dd, else null."""
+    return F.to_date(D.parse_with_format(F.col(column), D.ISO_DAY))
 
 
 def daily_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total retail revenue per order day, with the line-chart gate."""
     df = read_table(spark, base_dir, "retail_orders")
-    day = order_day(df, "order_date", ROW_ORDER["retail_orders"])
+    day = order_day("order_date")
     return K.daily_totals(df, day, F.col("revenue")).select(
         "day", "total", F.col("row_count").cast("long"), "kept")
 
