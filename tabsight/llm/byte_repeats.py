@@ -74,13 +74,13 @@ def _sort(length: int):
 
 
 def repeated_byte_spans(docs: DataFrame, length: int = 200, id_column: str = "doc_id", text_column: str = "text", buckets: int | None = None) -> DataFrame:
-    """Per text with repeated strings: ``id`` and ``spans``, runs of bytes (first, one past the last) under such strings.
+    """Per text with repeated strings: ``id`` and ``spans``, runs of bytes (first, one past the last) under such strings, packed for ``mask_of``.
 
     Spans of a text may touch or overlap.  Ids must be integers and unique.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text")).where("id is not null and text is not null")
     buckets = buckets or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return repeated_spans(deal(texts, length, GRAM, buckets, _units, CHUNK), _sort(length), length)
+    return repeated_spans(deal(texts, length, GRAM, buckets, _units, CHUNK), _sort(length), length, buckets)
 
 
 def _kept_bytes(batches):

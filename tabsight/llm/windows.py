@@ -16,7 +16,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabsight._shipping import ship_by_value
 from tabsight.llm.tables import CHUNK_BYTES, chunks, text_buffer
@@ -27,7 +26,6 @@ PACKED = "bucket int, n_places bigint, n_strings bigint, n_bytes bigint, packed
 CODEC = "zstd"
 COMPRESSION = 5
 PART_BYTES = 2 << 20
-SPANS = "id bigint, first bigint, last bigint"
 
 
 NO_SPANS = pd.DataFrame({"id": [], "first": [], "last": []}).astype("int64")
@@ -160,30 +158,36 @@ def spans_of(found: Strings, owners: np.ndarray, places: np.ndarray, window: int
     return pd.DataFrame({"id": np.repeat(found.ids, n), "first": base + first[runs], "last": base + last[runs]})
 
 
-def repeated_spans(dealt: DataFrame, repeated: Callable[[Strings], tuple[np.ndarray, np.ndarray]], window: int) -> DataFrame:
-    """Runs under repeated windows of each text, as one row of ``id`` and ``spans``.
+def repeated_spans(dealt: DataFrame, repeated: Callable[[Strings], tuple[np.ndarray, np.ndarray]], window: int, slots: int) -> DataFrame:
+    """Runs under repeated windows of each text, as one row of ``id`` and packed ``spans``.
 
-    ``repeated`` finds the windows that stand at more than one place, by their string and their place in it, in order.
+    ``repeated`` finds the windows that stand at more than one place, by their
+    string and their place in it, in order.  What a bucket finds travels packed
+    by ``slots``, groups of texts, instead of as a row for each run.
     """
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat([NO_SPANS, *(spans_of(found, *repeated(found), window) for found in unpack(rows))])
+        spans = pd.concat([NO_SPANS, *(spans_of(found, *repeated(found), window) for found in unpack(rows))]).to_numpy(np.int64)
+        slot = (mix(spans[:, 0].astype(np.uint64)) % np.uint64(slots)).astype(np.int32)
+        spans = spans[np.argsort(slot, kind="stable")]
+        kept, sizes = np.unique(slot, return_counts=True)
+        return pd.DataFrame({"slot": kept, "packed": [part.tobytes() for part in np.split(spans, np.cumsum(sizes))[:-1]]})
 
-    return covered(dealt.groupBy("bucket").applyInPandas(search, SPANS))
+    def by_text(rows: pd.DataFrame) -> pd.DataFrame:
+        spans = np.concatenate([np.frombuffer(p, np.int64).reshape(-1, 3) for p in rows["packed"]])
+        spans = spans[np.argsort(spans[:, 0], kind="stable")]
+        ids, sizes = np.unique(spans[:, 0], return_counts=True)
+        return pd.DataFrame({"id": ids, "spans": [part.tobytes() for part in np.split(spans[:, 1:], np.cumsum(sizes))[:-1]]})
 
-
-def covered(spans: DataFrame) -> DataFrame:
-    """All spans of a text together, as one row of the columns ``id`` and ``spans``."""
-    return spans.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    found = dealt.groupBy("bucket").applyInPandas(search, "slot int, packed binary")
+    return found.groupBy("slot").applyInPandas(by_text, "id bigint, spans binary")
 
 
 def mask_of(spans: pa.Scalar, size: int) -> np.ndarray | None:
-    """Which of ``size`` units lie under any span."""
+    """Which of ``size`` units lie under any span; None if the text has no spans."""
     if not spans.is_valid:
         return None
-    ends = np.zeros(size + 1, np.int64)
-    np.add.at(ends, spans.values.field("first").to_numpy(), 1)
-    np.subtract.at(ends, spans.values.field("last").to_numpy(), 1)
-    return np.cumsum(ends[:-1]) > 0
+    first, last = np.frombuffer(spans.as_py(), np.int64).reshape(-1, 2).T
+    return np.cumsum(np.bincount(first, minlength=size + 1) - np.bincount(last, minlength=size + 1))[:size] > 0
 
 
 ship_by_value(__name__)

@@ -44,14 +44,14 @@ def _count(window: int):
 
 
 def repeated_word_spans(docs: DataFrame, window: int = 35, id_column: str = "doc_id", text_column: str = "text", buckets: int | None = None) -> DataFrame:
-    """Per text with repeated windows: ``id`` and ``spans``, runs of words (first, one past the last) under such windows.
+    """Per text with repeated windows: ``id`` and ``spans``, runs of words (first, one past the last) under such windows, packed for ``mask_of``.
 
     Spans of a text may touch or overlap.  Ids must be integers and unique.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text")).where("id is not null and text is not null")
     buckets = buckets or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = deal(texts, window, min(GRAM, window), buckets, _units)
-    return repeated_spans(dealt, _count(window), window)
+    return repeated_spans(dealt, _count(window), window, buckets)
 
 
 def _kept_words(batches):
