@@ -22,7 +22,7 @@ from tabsight.operators.cells import union_all
 from tabsight.operators.joins import lookup_join
 from tabsight.session import union_materialized
 from tabsight.operators.wording import EXPLANATION, RECOMMENDATION
-from tabsight.operators.recommend import DATA_SCHEMA
+from tabsight.operators.recommend import DATA_SCHEMA, chart_point, points_in_order, varies
 
 KEYS = ["scope"]
 METRIC_SLOTS = [f"m{i}" for i in range(8)]
@@ -76,8 +76,8 @@ def _label(col: Column) -> Column:
 
 
 def _spec(rows: DataFrame, names: DataFrame, ctype: str, priority: int, seq: int, x: Column, y: Column,
-          grp: Column, title: Column, data: Column, ok: Column) -> DataFrame:
-    agg = rows.groupBy(*KEYS).agg(F.collect_list(data).alias("data"), F.count(F.lit(1)).alias("point_count"),
+          grp: Column, title: Column, data: Column, ok: Column, order: list[str]) -> DataFrame:
+    agg = rows.groupBy(*KEYS).agg(points_in_order(data, order).alias("data"), F.count(F.lit(1)).alias("point_count"),
                                   F.coalesce(F.bool_and(ok), F.lit(False)).alias("ok"))
     a = agg.join(names, KEYS)
     key = F.concat_ws(":", F.col("scope"), F.lit(ctype), F.coalesce(x, F.lit("")), F.coalesce(y, F.lit("")),
@@ -90,11 +90,9 @@ def _spec(rows: DataFrame, names: DataFrame, ctype: str, priority: int, seq: int
                     F.col("data").cast(DATA_SCHEMA).alias("data"), "point_count", "ok")
 
 
-def _data(label=None, series=None, x=None, y=None, value=None) -> Column:
-    def c(v, t):
-        return (v if isinstance(v, Column) else F.lit(v)).cast(t)
-    return F.struct(c(label, "string").alias("label"), c(series, "string").alias("series"),
-                    c(x, "double").alias("x"), c(y, "double").alias("y"), c(value, "double").alias("value"))
+def rows_without_metric(wide: DataFrame, names: DataFrame) -> DataFrame:
+    """Records of datasets that have no metric; their charts and shares count rows."""
+    return lookup_join(wide, names.where(F.col("m0").isNull()).select(*KEYS), KEYS, "left_semi")
 
 
 def chart_specs(wide: DataFrame, names: DataFrame) -> DataFrame:
@@ -104,44 +102,52 @@ def chart_specs(wide: DataFrame, names: DataFrame) -> DataFrame:
     specs = []
     rows = K.daily_totals(wide, n("t0_day"), n("m0_num"), keys=KEYS)
     specs.append(_spec(rows, names, "line", 1, 1, n("t0"), n("m0"), F.lit(None), F.concat(_label(n("m0")), F.lit(" by day")),
-                       _data(label=F.date_format("day", "yyyy-MM-dd"), value=n("total")), n("kept")))
+                       chart_point(label=F.date_format("day", "yyyy-MM-dd"), value=n("total")), n("kept"), ["day"]))
+    unmeasured = rows_without_metric(wide, names)
+    measure = F.coalesce(_label(n("m0")), F.lit("Rows"))
     for i in range(2):
-        bars = K.top_n_with_other(wide, n(f"d{i}_txt"), n("m0_num"), keys=KEYS)
+        counts = K.top_counts(unmeasured, n(f"d{i}_txt"), keys=KEYS).select(
+            *KEYS, "rank", F.col("label").alias("category"), F.col("row_count").cast("double").alias("value"),
+            F.lit(False).alias("is_other"))
+        bars = K.top_n_with_other(wide, n(f"d{i}_txt"), n("m0_num"), keys=KEYS).unionByName(counts)
         bars = bars.withColumn("_vary", F.max("value").over(whole) > F.min("value").over(whole))
         specs.append(_spec(bars, names, "bar", 2 + i, 2 + i, n(f"d{i}"), n("m0"), F.lit(None),
-                           F.concat(_label(n("m0")), F.lit(" by "), _label(n(f"d{i}"))),
-                           _data(label=n("category"), value=n("value")), n("_vary")))
+                           F.concat(measure, F.lit(" by "), _label(n(f"d{i}"))),
+                           chart_point(label=n("category"), value=n("value")), n("_vary"), ["rank"]))
         conc = K.concentration(bars, keys=KEYS).select(*KEYS, "passes")
         specs.append(_spec(bars.join(conc, KEYS), names, "horizontal_bar", 4, 10 + i, n(f"d{i}"), n("m0"),
                            F.lit("concentration"),
-                           F.concat(F.lit("Concentration of "), _label(n("m0")), F.lit(" by "), _label(n(f"d{i}"))),
-                           _data(label=n("category"), value=n("value")), n("passes")))
+                           F.concat(F.lit("Concentration of "), measure, F.lit(" by "), _label(n(f"d{i}"))),
+                           chart_point(label=n("category"), value=n("value")), n("passes"), ["rank"]))
     for i in range(2):
         h = K.histogram(wide, n(f"m{i}_num"), keys=KEYS)
         h = h.withColumn("_ok", (F.count(F.lit(1)).over(whole) >= 2) & (F.max("count").over(whole) > F.min("count").over(whole)))
         specs.append(_spec(h, names, "histogram", 5, 20 + i, n(f"m{i}"), F.lit(None), F.lit(None),
                            F.concat(F.lit("Distribution of "), _label(n(f"m{i}"))),
-                           _data(label=n("bin_index").cast("string"), x=n("lower"), y=n("upper"), value=n("count")),
-                           n("_ok")))
+                           chart_point(label=n("bin_index").cast("string"), x=n("lower"), y=n("upper"), value=n("count")),
+                           n("_ok"), ["bin_index"]))
     sc = K.scatter_points(wide, n("m0_num"), n("m1_num"), [n("row_index")], keys=KEYS)
     specs.append(_spec(sc, names, "scatter", 6, 30, n("m0"), n("m1"), F.lit(None),
-                       F.concat(_label(n("m0")), F.lit(" vs "), _label(n("m1"))), _data(x=n("x"), y=n("y")), F.lit(True)))
+                       F.concat(_label(n("m0")), F.lit(" vs "), _label(n("m1"))), chart_point(x=n("x"), y=n("y")), F.lit(True),
+                       ["point_index"]))
     cm = K.correlation_matrix(wide, [f"m{i}_num" for i in range(6)], keys=KEYS).where(F.col("pairs") > 0)
-    cm = (cm.join(names, KEYS).withColumn("x", _slot_name(n("x"))).withColumn("y", _slot_name(n("y")))
-            .select(*KEYS, "x", "y", "r", "pairs"))
+    cm = (cm.withColumn("row", n("x")).withColumn("column", n("y")).join(names, KEYS).withColumn("x", _slot_name(n("x"))).withColumn("y", _slot_name(n("y")))
+            .select(*KEYS, "row", "column", "x", "y", "r", "pairs"))
     cm = cm.withColumn("_ok", (F.count("r").over(whole) >= 9) & (F.max("pairs").over(whole) >= 3))
     specs.append(_spec(cm, names, "correlation_heatmap", 7, 40, F.lit("metric_x"), F.lit("metric_y"), F.lit(None),
                        F.lit("Correlation between metrics"),
-                       _data(label=F.concat_ws(" / ", "x", "y"), value=n("r")), n("_ok")))
+                       chart_point(label=F.concat_ws(" / ", "x", "y"), value=n("r")), n("_ok"), ["row", "column"]))
     bx = K.box_summary(wide, n("box_txt"), n("m0_num"), keys=KEYS)
-    bx = bx.withColumn("_ok", F.count(F.lit(1)).over(whole) >= 2)
+    bx = bx.withColumn("_ok", (F.count(F.lit(1)).over(whole) >= 2) & varies("min", "max", over=whole))
     specs.append(_spec(bx, names, "box_plot", 8, 50, n("box"), n("m0"), F.lit(None),
                        F.concat(_label(n("m0")), F.lit(" spread by "), _label(n("box"))),
-                       _data(label=n("grp"), x=n("q1"), y=n("q3"), value=n("median")), n("_ok")))
+                       chart_point(label=n("grp"), x=n("q1"), y=n("q3"), value=n("median"), low=n("min"), high=n("max"),
+                             count=n("count")), n("_ok"), ["grp"]))
     st = K.stacked_sums(wide, n("sp_txt"), n("ss_txt"), n("m0_num"), keys=KEYS)
+    st = st.withColumn("_vary", varies("value", over=whole))
     specs.append(_spec(st, names, "stacked_bar", 9, 60, n("sp"), n("m0"), n("ss"),
                        F.concat(_label(n("m0")), F.lit(" by "), _label(n("sp")), F.lit(" and "), _label(n("ss"))),
-                       _data(label=n("p"), series=n("s"), value=n("value")), F.lit(True)))
+                       chart_point(label=n("p"), series=n("s"), value=n("value")), n("_vary"), ["p_rank", "s"]))
     return union_materialized(specs)
 
 
@@ -204,6 +210,13 @@ def insights(wide: DataFrame, names: DataFrame, roles: DataFrame, quality: DataF
                         EXPLANATION["share"],
                         RECOMMENDATION["share"],
                         F.array(_ck("bar", n("d0"), n("m0")), _ck("horizontal_bar", n("d0"), n("m0"), "concentration"))))
+    c = I.top_category(rows_without_metric(wide, names).withColumn("row_count", F.lit(1.0)), None, "d0_txt", "row_count", keys=KEYS)
+    parts.append(_unify(c, names, 3, n("insight_type"), F.lit("top_category_share"), F.array(n("d0")),
+                        F.format_string("%s holds %.2f%% of rows", n("top_value"), n("share_pct")),
+                        F.format_string("%s accounts for %.2f%% of all rows.", n("top_value"), n("share_pct")),
+                        n("share_pct"), n("rows_affected"), F.format_string("rows by %s / total", n("d0")),
+                        EXPLANATION["share"], RECOMMENDATION["share"],
+                        F.array(_ck("bar", n("d0"), None), _ck("horizontal_bar", n("d0"), None, "concentration"))))
     g = I.segment_ratio(wide, None, "d0_txt", "m0_num", keys=KEYS)
     parts.append(_unify(g, names, 4, F.lit("segment_difference"), F.lit("highest_to_lowest_mean_ratio"),
                         F.array(n("d0"), n("m0")),

@@ -70,7 +70,7 @@ class TableProfile:
 
     @cached_property
     def meta(self) -> DataFrame:
-        return C.column_meta(self.spark, self.scope, self.df)
+        return F.broadcast(C.column_meta(self.spark, self.scope, self.df))
 
     @cached_property
     def frequencies(self) -> DataFrame:
@@ -85,12 +85,13 @@ class TableProfile:
     def stats(self) -> DataFrame:
         dated = S.date_like_columns(self.frequencies, self.meta)
         fmts = S.first_formats_of_table(self.df, self.scope, self.order, columns=dated)
-        return S.column_stats(self.frequencies, self.meta, fmts).cache()
+        return S.column_stats(self.frequencies, self.meta, fmts, one_table=True).cache()
 
     @cached_property
     def counts(self) -> DataFrame:
         """Row, missing and distinct counts per column (frequency table only)."""
-        return S.value_counts(self.frequencies).join(self.meta, ["scope", "ordinal"])
+        counts = self.meta.join(S.value_counts(self.frequencies), ["scope", "ordinal"], "left")
+        return counts.fillna(0, ["row_count", "missing_count", "unique_count", "non_missing"])
 
     @cached_property
     def quartiles(self) -> DataFrame:

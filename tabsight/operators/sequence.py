@@ -10,10 +10,13 @@ task stay bounded whatever the table size.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabsight._shipping import ship_by_value
 
@@ -33,6 +36,11 @@ def _as_comparable(series: pd.Series):
     return s.astype(object).to_numpy(), True
 
 
+def _sortable_text(col: Column) -> Column:
+    """Text whose code-point order is the order of 64-bit integers, which doubles round above 2^53."""
+    return F.lpad((col.cast("decimal(20,0)") + F.lit(Decimal(2**63))).cast("string"), 20, "0")
+
+
 def _segment_summary(vals: np.ndarray):
     if len(vals) == 0:
         return None
@@ -140,7 +148,8 @@ def monotonic_wide(df: DataFrame, order: list[str], values: dict[str, Column],
     ranged = sel.repartitionByRange(partitions, *okeys) if partitions else sel.repartitionByRange(*okeys)
     sorted_parts = ranged.sortWithinPartitions(*okeys)
     vcols = [f"_v{i}" for i in range(len(labels))]
-    summaries = sorted_parts.select(*vcols).mapInPandas(_wide_folder(vcols), SUMMARY_SCHEMA)
+    exact = [_sortable_text(F.col(c)).alias(c) if isinstance(sel.schema[c].dataType, T.LongType) else F.col(c) for c in vcols]
+    summaries = sorted_parts.select(*exact).mapInPandas(_wide_folder(vcols), SUMMARY_SCHEMA)
     flags = _combine(summaries)
     mapping = spark.createDataFrame([(f"_v{i}", k) for i, k in enumerate(labels)], "g string, label string")
     every = (mapping.join(flags, "g", "left")

@@ -27,17 +27,24 @@ def _share(count_col, denominator_col):
                   F.round(count_col.cast("double") / denominator_col.cast("double"), 4))
 
 
-def column_stats(freq: DataFrame, meta: DataFrame, first_formats: DataFrame) -> DataFrame:
-    """Per-column statistics.
+COUNTS = ["row_count", "missing_count", "unique_count", "non_number_values", "n", "zero_count", "negative_count",
+          "number_text_count", "boolean_text_count", "date_text_count"]
+
+
+def column_stats(freq: DataFrame, meta: DataFrame, first_formats: DataFrame, one_table: bool = False) -> DataFrame:
+    """Statistics of every column in ``meta``, with zero counts where it has no rows.
 
     freq: (scope, ordinal, key, cell_kind, cnt)
     meta: (scope, ordinal, column_name, kind, dtype); kind 'record' marks
           columns of stored JSON records whose kind is decided by the values.
     first_formats: (scope, ordinal, fmt) date format of each text column's
           first date-like value in row order (may lack rows).
+    one_table: the columns are those of a single table, so few that joins to
+          them are broadcast and no column's values gather in one task.
     """
-    f = (freq.join(meta, KEYS)
-             .join(first_formats, KEYS, "left"))
+    few = F.broadcast if one_table else (lambda d: d)
+    f = (freq.join(few(meta), KEYS)
+             .join(few(first_formats), KEYS, "left"))
     text_kind = F.col("kind").isin(V.KIND_STRING, "record")
     # Text needs trimming and pattern tests; numeric keys are already exact number text.
     f = f.withColumn("t", F.when(text_kind, V.trimmed(F.col("key"))).otherwise(F.col("key")))
@@ -74,6 +81,7 @@ def column_stats(freq: DataFrame, meta: DataFrame, first_formats: DataFrame) ->
                 F.sum(F.when(present, cnt * F.octet_length("key"))).alias("octets"),
                 F.first("fmt", ignorenulls=True).alias("date_format")))
 
+    p1 = meta.join(p1.drop("column_name", "kind", "dtype"), KEYS, "left").fillna(0, COUNTS)
     p1 = p1.withColumn("non_missing", F.col("row_count") - F.col("missing_count"))
     # Stored records: a column is numeric when every present value is a number.
     kind = (F.when(F.col("kind") != "record", F.col("kind"))
@@ -83,11 +91,11 @@ def column_stats(freq: DataFrame, meta: DataFrame, first_formats: DataFrame) ->
     p1 = p1.withColumn("mean", F.when(F.col("n") > 0, F.col("num_sum") / F.col("n")))
 
     moments = (f.where(F.col("num").isNotNull())
-                .join(p1.select(*KEYS, "mean", "n"), KEYS)
+                .join(few(p1.select(*KEYS, "mean", F.col("n").alias("values"))), KEYS)
                 .withColumn("d", F.col("num") - F.col("mean"))
                 .groupBy(*KEYS)
-                .agg((F.sum(cnt * F.col("d") * F.col("d")) / F.first("n")).alias("m2"),
-                     (F.sum(cnt * F.col("d") * F.col("d") * F.col("d")) / F.first("n")).alias("m3")))
+                .agg((F.sum(cnt * F.col("d") * F.col("d")) / F.first("values")).alias("m2"),
+                     (F.sum(cnt * F.col("d") * F.col("d") * F.col("d")) / F.first("values")).alias("m3")))
 
     s = p1.join(moments, KEYS, "left")
     constant = F.col("min_value") == F.col("max_value")

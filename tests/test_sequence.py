@@ -37,3 +37,11 @@ def test_monotonic_long_groups_span_partitions(spark):
     got = {(r.scope, r.ordinal): (r.increasing, r.decreasing)
            for r in Q.monotonic_long(df, ["scope", "ordinal"], "row_index", F.col("v"), partitions=9).collect()}
     assert got == {("a", 0): (True, False), ("b", 1): (False, True), ("c", 2): (False, False)}
+
+
+def test_monotonic_compares_large_integers_exactly(spark):
+    big = 2**53
+    rows = [(1, big + 1, -big - 1, None), (2, big, -big, 5), (3, None, -1, None), (4, big - 1, 2**63 - 1, 5)]
+    df = spark.createDataFrame(rows, "o long, down long, up long, same long")
+    got = {r.label: (r.increasing, r.decreasing) for r in Q.monotonic_wide(df, ["o"], {c: F.col(c) for c in df.columns[1:]}).collect()}
+    assert got == {"down": (False, True), "up": (True, False), "same": (True, True)}
