@@ -26,6 +26,8 @@ from tabsight.operators.recommend import DATA_SCHEMA, chart_point, points_in_ord
 
 KEYS = ["scope"]
 METRIC_SLOTS = [f"m{i}" for i in range(8)]
+# Metrics whose outliers and distribution are looked at.
+METRIC_SLOTS_SHAPED = [f"m{i}_num" for i in range(4)]
 SLOTS = ["t0"] + METRIC_SLOTS + ["d0", "d1", "box", "sp", "ss"]
 CHART_KEY = "struct<chart_type:string,x:string,y:string,grp:string>"
 
@@ -159,6 +161,13 @@ def _slot_name(col: Column) -> Column:
     return expr
 
 
+def outlier_fences(wide: DataFrame, names: DataFrame) -> DataFrame:
+    """(dataset_id, column_name, lower, upper) of every metric that has enough outliers for a finding."""
+    flagged = I.iqr_outliers(wide, None, METRIC_SLOTS_SHAPED, keys=KEYS).where("flagged")
+    return flagged.join(names, F.col("table_name") == F.col("scope")).select(
+        F.col("scope").alias("dataset_id"), _slot_name(F.col("column_name")).alias("column_name"), "lower", "upper")
+
+
 def _unify(rows: DataFrame, names: DataFrame, seq: int, itype: Column, metric: Column, columns: Column,
            title: Column, summary: Column, value: Column, affected: Column, calc: Column, expl: str, rec: str,
            chart_keys: Column) -> DataFrame:
@@ -228,7 +237,7 @@ def insights(wide: DataFrame, names: DataFrame, roles: DataFrame, quality: DataF
                         EXPLANATION["segments"],
                         RECOMMENDATION["segments"],
                         F.array(_ck("box_plot", n("d0"), n("m0")), _ck("bar", n("d0"), n("m0")))))
-    metrics = [f"m{i}_num" for i in range(4)]
+    metrics = METRIC_SLOTS_SHAPED
     freq = I.metric_frequencies(wide, metrics, keys=KEYS)
     shapes = I.metric_shapes(freq, keys=KEYS)
     o = I.iqr_outliers(wide, None, metrics, shapes=shapes, freq=freq, keys=KEYS).where("flagged")

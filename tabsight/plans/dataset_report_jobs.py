@@ -12,14 +12,14 @@ from tabsight.plans import records_jobs as RJ
 from tabsight.plans import report_jobs as RPT
 from tabsight.plans.profile_jobs import candidate_columns_of
 from tabsight.session import cut_lineage
+from tabsight.sources.records import decoded_records
 
 
 class DatasetAnalysis:
-    """Profile, slots and analysis rows of the stored datasets, computed once per job."""
+    """Profile, slots and analysis rows of datasets, computed once per job from their decoded rows and their columns."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
-        records, columns = RJ._inputs(spark, base_dir)
-        rp = RJ.RecordsProfile(records, columns)
+    def __init__(self, decoded: DataFrame, columns: DataFrame):
+        rp = RJ.RecordsProfile(decoded, columns)
         self.roles = cut_lineage(rp.roles())
         ds = rp.dataset_rows(self.roles)
         self.quality = cut_lineage(ds.select(
@@ -37,15 +37,20 @@ class DatasetAnalysis:
         return RC.rank_insights(B.insights(self.wide, self.names, self.roles, self.quality))
 
 
+def stored_analysis(spark: SparkSession, base_dir: str) -> DatasetAnalysis:
+    records, columns = RJ._inputs(spark, base_dir)
+    return DatasetAnalysis(decoded_records(records, columns), columns)
+
+
 def chart_recommend_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up to eight ranked charts with their data for every stored dataset."""
-    c = DatasetAnalysis(spark, base_dir).charts()
+    c = stored_analysis(spark, base_dir).charts()
     return c.withColumnRenamed("table_name", "dataset_id")
 
 
 def insight_generate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up to twelve ranked, evidence-backed findings for every stored dataset."""
-    r = DatasetAnalysis(spark, base_dir).ranked_insights()
+    r = stored_analysis(spark, base_dir).ranked_insights()
     return r.select(F.col("table_name").alias("dataset_id"), "rank", "insight_id", "insight_type", "metric",
                     "columns", "severity", "confidence", "title", "summary", "value", "rows_affected",
                     "calculation", "explanation", "recommendation")
@@ -53,7 +58,7 @@ def insight_generate_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_generate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered report section rows for every stored dataset."""
-    a = DatasetAnalysis(spark, base_dir)
+    a = stored_analysis(spark, base_dir)
     ranked = a.ranked_insights()
     lists = R.role_lists(a.roles)
     sections = RPT.report_sections_of(ranked, a.quality, lists)

@@ -31,12 +31,11 @@ def stored_records_decode_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 class RecordsProfile:
-    """Column and dataset profiles of every stored dataset in one pass."""
+    """Column and dataset profiles of every dataset in one pass, from its rows as ``decoded_records`` gives them."""
 
-    def __init__(self, records: DataFrame, columns: DataFrame):
-        self.records = records
+    def __init__(self, decoded: DataFrame, columns: DataFrame):
         self.columns = columns
-        self.decoded = REC.decoded_records(records, columns)
+        self.decoded = decoded
         self.cells = REC.record_cells(self.decoded).select(
             F.col("dataset_id").alias("scope"), F.col("position").alias("ordinal"), "row_index",
             "name", F.col("value").alias("key"), F.col("kind").alias("cell_kind"))
@@ -82,13 +81,12 @@ class RecordsProfile:
 
     def duplicates(self) -> DataFrame:
         """(dataset_id, duplicate_rows): rows equal in every column value."""
-        sig = F.to_json(F.transform("cells", lambda c: F.struct(c["kind"], c["value"])))
-        groups = self.decoded.groupBy("dataset_id", sig.alias("sig")).agg(F.count(F.lit(1)).alias("g"))
+        groups = self.decoded.groupBy("dataset_id", REC.row_content().alias("sig")).agg(F.count(F.lit(1)).alias("g"))
         return groups.groupBy("dataset_id").agg(F.sum(F.col("g") - 1).alias("duplicate_rows"))
 
     def dataset_rows(self, roles: DataFrame) -> DataFrame:
         ds_cols = self.columns.groupBy("dataset_id").agg(F.count(F.lit(1)).cast("int").alias("column_count"))
-        rows = self.records.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("row_count"))
+        rows = self.decoded.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("row_count"))
         per = roles.groupBy(F.col("scope").alias("dataset_id")).agg(
             F.sum("missing_count").alias("missing_cells"), F.sum(F.size("warning_codes")).alias("column_warnings"))
         d = (ds_cols.join(rows, "dataset_id", "left").join(per, "dataset_id", "left")
@@ -110,7 +108,7 @@ class RecordsProfile:
 def records_column_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missingness, distinct values, type and role of every stored column."""
     records, columns = _inputs(spark, base_dir)
-    roles = RecordsProfile(records, columns).roles()
+    roles = RecordsProfile(REC.decoded_records(records, columns), columns).roles()
     return roles.select(F.col("scope").alias("dataset_id"), F.col("ordinal").cast("int").alias("position"),
                         F.col("column_name").alias("name"), F.col("missing_count").cast("long").alias("missing_count"),
                         "missing_pct", F.col("unique_count").cast("long").alias("unique_count"), "unique_pct",
@@ -123,7 +121,7 @@ DATASET_COLUMNS = ["dataset_id", "row_count", "column_count", "missing_cells", "
 
 def profile_datasets(records: DataFrame, columns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(dataset rows, column rows) of the datasets present in ``columns``."""
-    rp = RecordsProfile(records, columns)
+    rp = RecordsProfile(REC.decoded_records(records, columns), columns)
     roles = cut_lineage(rp.roles())
     column_rows = roles.join(rp.quartiles(), ["scope", "ordinal"], "left").select(
         F.col("scope").alias("dataset_id"), F.col("ordinal").cast("int").alias("position"),

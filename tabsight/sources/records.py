@@ -55,6 +55,11 @@ def decoded_records(records: DataFrame, columns: DataFrame) -> DataFrame:
     return rec.select("dataset_id", "row_index", flat.alias("cells"))
 
 
+def row_content() -> Column:
+    """Text that is equal for two decoded rows of a dataset exactly when all their values are."""
+    return F.to_json(F.transform("cells", lambda c: F.struct(c["kind"], c["value"])))
+
+
 def record_cells(decoded: DataFrame) -> DataFrame:
     """(dataset_id, row_index, position, name, value, kind) long form."""
     return decoded.select("dataset_id", "row_index", F.explode("cells").alias("c")).select(

@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabsight.functions import values as V
+from tabsight.session import cut_lineage
+from tabsight.sources import sinks
 from tabsight.sources import uploads as U
 
-FILES_PER_TRIGGER = 1
+OUTCOMES = "file_id long, status string, error_code string, encoding string, row_count long, column_count int, warnings array<string>"
 
 
-def file_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Parquet files arriving in ``folder``, one file per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-            .parquet(folder))
+def file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``folder``: all that are there in one micro-batch, or at most ``files_per_batch``."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def _overwrite_sink(path: str):
@@ -59,20 +61,19 @@ def _ingest_batch(store: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         files = batch.dropDuplicates(["file_id"])
-        outcomes_path = f"{store}/outcomes"
-        try:
-            done = spark.read.parquet(outcomes_path).where(F.col("batch_id") != batch_id).select("file_id")
-            files = files.join(done, "file_id", "left_anti")
-        except Exception:
-            pass
-        out = U.upload_outcomes(files).withColumn("batch_id", F.lit(batch_id))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(outcomes_path))
+        if batch_id > 0:
+            done = upload_outcomes_store(spark, store, "file_id long, batch_id long").where(F.col("batch_id") != batch_id)
+            files = files.join(done.select("file_id"), "file_id", "left_anti")
+        parsed = cut_lineage(U.parsed_uploads(files).withColumn("dataset_id", U.dataset_id_of(F.col("file_id"))))
+        # Outcomes come last: they tell later batches which files are done.
+        for name, table in (("dataset_columns", U.dataset_columns(parsed)), ("dataset_rows", U.dataset_rows(parsed)),
+                            ("outcomes", parsed.select("dataset_id", *U.OUTCOME))):
+            sinks.replace_partitions(table.withColumn("batch_id", F.lit(batch_id)), f"{store}/{name}", "batch_id")
     return process
 
 
 def start_upload_ingest(stream: DataFrame, checkpoint: str, store: str) -> StreamingQuery:
-    """Parse uploaded files as they arrive; one outcome row per file id, exactly once.
+    """Parse uploaded files as they arrive into outcomes, columns and rows; each file id exactly once.
 
     A replayed micro-batch overwrites its own batch partition, and files
     already stored by earlier batches are skipped.
@@ -81,5 +82,5 @@ def start_upload_ingest(stream: DataFrame, checkpoint: str, store: str) -> Strea
             .foreachBatch(_ingest_batch(store)).trigger(availableNow=True).start())
 
 
-def upload_outcomes_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/outcomes").drop("batch_id")
+def upload_outcomes_store(spark: SparkSession, store: str, schema: str = OUTCOMES) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{store}/outcomes")
