@@ -1,21 +1,23 @@
 """A probabilistic suffix tree over words, and log probabilities of texts under it.
 
-The root knows how often each word stands in the training texts; these counts
-stay on the cluster, as their number grows with the corpus.  Every other state
-is a context of one or more words.  It is kept if it is frequent enough, and if
-the words after it differ from those after its longest kept suffix by more than
-they could by chance.  A state lists its frequent successors, smoothed by the
-distribution of that suffix, and leaves the rest of its weight to it.
-
-Both limits are shares of the training tokens.  So there can be no more than
-1 / ``context_share`` contexts of a length and 1 / ``word_share`` successors,
-whatever the corpus: the tree can be sent to every task.
+The root knows how often each word stands in the training texts.  Every other
+state is a context of one or more words.  It is kept if it comes a few times,
+and if the words after it differ from those after its longest kept suffix by
+more than they could by chance.  A state lists the successors that come more
+than once, smoothed by the distribution of that suffix, and leaves the rest of
+its weight to it.
+
+The limits are fixed counts, so the tree grows with the corpus and stays on the
+cluster, as a table of word sequences.  The log probability of a word is a sum
+over the sequences that end with it and those that end just before it.  So each
+sequence has one fixed share in the score of any text it stands in, and a text
+is scored by a join.  Only the most frequent sequences, whose number is bounded,
+and a filter of the others' hashes are sent to the tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +26,19 @@ from pyspark.sql import functions as F
 
 from tabsight._shipping import ship_by_value
 from tabsight.llm.tables import chunks, read_table, shared, stored, text_buffer
-from tabsight.llm.words import words_of
+from tabsight.llm.words import BASE, mix, words_of
 
 END = np.int64(-1)
 UNSEEN = 0.1
 SMOOTHING = 20.0
-DEPTH = 2
-CONTEXT_SHARE = 2e-5
-WORD_SHARE = 5e-7
+DEPTH = 3
+CONTEXT_COUNT = 5
+WORD_COUNT = 2
+HOT_SHARE = 5e-6
 MERGED_KEYS = 1_000_000
-PIECES = "doc_id bigint, word bigint, n bigint, n_tokens bigint, n_known bigint, base double, score double"
+FILTER_BITS = 20, 30
+SEGMENT_BITS = 15
+PIECES = "doc_id bigint, key bigint, n bigint, n_tokens bigint, n_known bigint, base double, score double"
 
 
 def tokens_of(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -51,80 +56,38 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
-@dataclass
-class Level:
-    """Contexts of one length: sorted keys (context without its last word, last word), and their states."""
-    keys: np.ndarray
-    counts: np.ndarray
-    parents: np.ndarray
-    states: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-
-
-@dataclass
-class SuffixTree:
-    """State 0 is the root.  ``entries`` are sorted keys (state, word) of the listed successors."""
-    words: np.ndarray
-    root: np.ndarray
-    levels: list[Level] = field(default_factory=list)
-    suffix: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
-    left: np.ndarray = field(default_factory=lambda: np.zeros(1))
-    left_to_root: np.ndarray = field(default_factory=lambda: np.zeros(1))
-    entries: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    logs: np.ndarray = field(default_factory=lambda: np.zeros(0))
-
-    def contexts(self, words: np.ndarray, firsts: np.ndarray) -> list[np.ndarray]:
-        """Per level and token, the context before the token as a place in the level, or -1; ``words`` are places in ``self.words``."""
-        out, before = [], np.zeros(len(words), np.int64)
-        for level in self.levels:
-            keys = np.where((before >= 0) & (words >= 0), before * len(self.words) + words, -1)
-            now = np.full(len(words), -1)
-            now[1:] = find(level.keys, keys[:-1])
-            now[firsts[:-1]] = -1
-            out.append(now)
-            before = now
-        return out
-
-    def log_probability(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Log10 probability of each known word after its state."""
-        out, states = np.zeros(len(words)), states.copy()
-        todo = np.arange(len(words))
-        while len(todo):
-            at_root = states[todo] == 0
-            out[todo[at_root]] += self.root[words[todo[at_root]]]
-            todo = todo[~at_root]
-            at = find(self.entries, states[todo] * len(self.words) + words[todo])
-            out[todo[at >= 0]] += self.logs[at[at >= 0]]
-            todo = todo[at < 0]
-            out[todo] += self.left[states[todo]]
-            states[todo] = self.suffix[states[todo]]
-        return out
-
-    def grow(self, level: Level, nodes: np.ndarray, words: np.ndarray, counts: np.ndarray, tokens: int) -> None:
-        """Judge a level's contexts by their successors (``nodes`` in order), and keep those that differ from their suffix."""
-        n = len(level.keys)
-        level.states = self.levels[-1].states[level.parents] if self.levels else np.zeros(n, np.int64)
-        self.levels.append(level)
-        totals, above = level.counts[nodes].astype(float), level.states[nodes]
-        parent = 10 ** self.log_probability(above, words)
-        share = counts / totals
-
-        def by_node(values):
-            return np.bincount(nodes, values, minlength=n)
-
-        rest, parent_rest = np.maximum(1 - by_node(share), 1e-12), np.maximum(1 - by_node(parent), 1e-12)
-        gain = level.counts * (by_node(share * np.log(share / parent)) + rest * np.log(rest / parent_rest))
-        kept = gain > (by_node(np.ones(len(nodes))) + 1) * np.log(max(tokens, 2)) / 2
-        suffix = level.states[kept]
-        level.states[kept] = len(self.suffix) + np.arange(kept.sum())
-        smoothed = (counts + SMOOTHING * parent) / (totals + SMOOTHING)
-        left = np.log10(np.maximum(1 - by_node(smoothed), 1e-12) / parent_rest)[kept]
-        self.suffix = np.concatenate([self.suffix, suffix])
-        self.left = np.concatenate([self.left, left])
-        self.left_to_root = np.concatenate([self.left_to_root, left + self.left_to_root[suffix]])
-        own = kept[nodes]
-        entries = np.concatenate([self.entries, level.states[nodes[own]] * len(self.words) + words[own]])
-        order = np.argsort(entries)
-        self.entries, self.logs = entries[order], np.concatenate([self.logs, np.log10(smoothed[own])])[order]
+def joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Key of a sequence, from the keys of the sequence without its last and without its first word."""
+    return mix(context.view(np.uint64) * BASE + suffix.view(np.uint64)).view(np.int64)
+
+
+def sequences(tokens: np.ndarray, firsts: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the key of the sequence that ends at each token, and whether it lies within one text."""
+    place = np.arange(len(tokens)) - np.repeat(firsts[:-1], np.diff(firsts))
+    keys = tokens
+    for length in range(1, longest + 1):
+        yield keys, place >= length - 1
+        keys = np.concatenate([keys[:1], joined(keys[:-1], keys[1:])])
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap with the bit of each ``key`` set.
+
+    It has 8 to 16 bits a key, up to a fixed size; beyond that more foreign keys pass, but none of its own is ever missed.
+    """
+    low, high = FILTER_BITS
+    bits = min(max((8 * keys.count()).bit_length(), low), high)
+    place = F.col("key").bitwiseAND(F.lit((1 << bits) - 1))
+    placed = keys.select(F.shiftright(place, SEGMENT_BITS).alias("segment"), place.bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1)).alias("bit"))
+    out = np.zeros((1 << bits - SEGMENT_BITS, 1 << SEGMENT_BITS - 3), np.uint8)
+    for row in placed.repartition("segment").groupBy("segment").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
+        out[row.segment] = np.frombuffer(row.bits, np.uint8)
+    return out.ravel()
+
+
+def passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys & np.int64(8 * len(bitmap) - 1)
+    return (bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _summed(keys: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -148,83 +111,111 @@ def _words(batches):
     return _summed(tokens_of(part)[0] for part in chunks(batches, "text"))
 
 
-def _successors(probe):
+def _successors(contexts, length: int):
+    """How often each word sequence comes that is one word longer than its context of ``length`` words."""
     def successors(batches):
-        tree = probe()
-
-        def keys():
-            for part in chunks(batches, "text"):
-                tokens, firsts = tokens_of(part)
-                words = find(tree.words, tokens)
-                last = tree.contexts(words, firsts)[-1]
-                seen = (last >= 0) & (words >= 0)
-                yield last[seen] * len(tree.words) + words[seen]
-        return _summed(keys())
+        known = contexts()
+        for part in chunks(batches, "text"):
+            *_, (keys, _), (_, whole) = sequences(*tokens_of(part), length + 1)
+            at = np.flatnonzero(whole[1:] & passes(known, keys[:-1]))
+            context, suffix = keys[at], keys[at + 1]
+            order = np.lexsort((suffix, context))
+            context, suffix = context[order], suffix[order]
+            begins = np.flatnonzero(np.concatenate([[True], (np.diff(context) != 0) | (np.diff(suffix) != 0)]))[:len(order)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (context[begins], suffix[begins], np.diff(begins, append=len(order)))], ["context", "suffix", "n"])
     return successors
 
 
-def _numpy(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    rows = df.orderBy("key").toArrow()
-    return rows["key"].to_numpy(), rows["n"].to_numpy()
+def _keyed(batches):
+    for part in batches:
+        keys = joined(*(part.column(c).to_numpy() for c in ("context", "suffix")))
+        yield pa.RecordBatch.from_arrays([pa.array(keys), *(part.column(c) for c in ("context", "n", "above"))], ["key", "context", "n", "above"])
 
 
-def _score(learnt):
+def _score(hot, others, longest: int):
     def score(batches):
-        tree = learnt()
+        (known, base, value), rest = hot(), others()
         for part in chunks(batches, "text"):
             tokens, firsts = tokens_of(part)
-            words = find(tree.words, tokens)
-            states = np.zeros(len(tokens), np.int64)
-            for level, at in zip(tree.levels, tree.contexts(words, firsts)):
-                states = np.where(at >= 0, level.states[at] if len(level.states) else 0, states)
-            known = words >= 0
-            base, own = np.zeros(len(tokens)), tree.left_to_root[states]
-            base[known] = tree.root[words[known]]
-            own[known] = tree.log_probability(states[known], words[known])
-            text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
-            per_text = [np.bincount(text, v, minlength=len(firsts) - 1) for v in (known, base, own)]
-            ids = part.column("doc_id").to_numpy(zero_copy_only=False)
-            # A text's own row has n = 0 and any word; its rarer words follow, one row each.
-            rare = np.flatnonzero(~known)
-            order = rare[np.lexsort((tokens[rare], text[rare]))]
-            begins = np.flatnonzero(np.concatenate([[True], (np.diff(tokens[order]) != 0) | (np.diff(text[order]) != 0)]))[:len(order)]
+            n = len(firsts) - 1
+            text = np.repeat(np.arange(n), np.diff(firsts))
+            sums, rare = np.zeros((3, n)), []
+            for length, (keys, whole) in enumerate(sequences(tokens, firsts, longest), 1):
+                at = np.where(whole, find(known, keys), -1)
+                own = np.flatnonzero(at >= 0)
+                sums[2] += np.bincount(text[own], value[at[own]], minlength=n)
+                if length == 1:
+                    sums[0] += np.bincount(text[own], minlength=n)
+                    sums[1] += np.bincount(text[own], base[at[own]], minlength=n)
+                left = np.flatnonzero(whole & (at < 0))
+                left = left[passes(rest, keys[left])]
+                rare.append((text[left], keys[left]))
+            texts, keys = map(np.concatenate, zip(*rare))
+            order = np.lexsort((keys, texts))
+            texts, keys = texts[order], keys[order]
+            begins = np.flatnonzero(np.concatenate([[True], (np.diff(keys) != 0) | (np.diff(texts) != 0)]))[:len(order)]
+            ids = part.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
             none = np.zeros(len(begins))
+            # A text's own row has n = 0 and any key; its rarer sequences follow, one row each.
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), t) for t, *c in (
-                (pa.int64(), ids, ids[text[order[begins]]]),
-                (pa.int64(), tokens[firsts[:-1]], tokens[order[begins]]),
-                (pa.int64(), np.zeros(len(ids), np.int64), np.diff(begins, append=len(order))),
+                (pa.int64(), ids, ids[texts[begins]]),
+                (pa.int64(), mix(ids.view(np.uint64)).view(np.int64), keys[begins]),
+                (pa.int64(), np.zeros(n, np.int64), np.diff(begins, append=len(order))),
                 (pa.int64(), np.diff(firsts), none.astype(np.int64)),
-                (pa.int64(), per_text[0].astype(np.int64), none.astype(np.int64)),
-                (pa.float64(), per_text[1], none), (pa.float64(), per_text[2], none))], ["doc_id", "word", "n", "n_tokens", "n_known", "base", "score"])
+                (pa.int64(), sums[0].astype(np.int64), none.astype(np.int64)),
+                (pa.float64(), sums[1], none), (pa.float64(), sums[2], none))], ["doc_id", "key", "n", "n_tokens", "n_known", "base", "score"])
     return score
 
 
-def learn_tree(training: DataFrame, counts: DataFrame, distinct: int, total: int, depth: int, context_share: float, word_share: float) -> SuffixTree:
-    """The tree of the texts in ``training``, whose ``distinct`` words have the ``counts`` (``key``, ``n``), ``total`` in all."""
-    spark = training.sparkSession
-    words, times = _numpy(counts.where((F.col("n") >= word_share * total) | (F.col("key") == int(END))))
-    tree = SuffixTree(words, np.log10((times + UNSEEN) / (total + UNSEEN * (distinct + 1))))
-    keys, n = np.arange(len(words)), times
-    for _ in range(depth):
-        frequent = (n >= context_share * total) & (words[keys % max(len(words), 1)] != END)
-        keys, n = keys[frequent], n[frequent]
-        if not len(keys):
+def learn_tree(training: DataFrame, counts: DataFrame, distinct: int, total: int, depth: int = DEPTH) -> DataFrame:
+    """The tree of the texts in ``training``, whose ``distinct`` words have the ``counts`` (``key``, ``n``), ``total`` in all.
+
+    One row per word sequence that matters: ``key``, ``n`` (times seen),
+    ``base`` (log10 share of a single word, null for longer ones), ``own`` (what
+    the log10 probability of its last word gains if the words before are known)
+    and ``passed_on`` (the same for any next word, unless listed).
+    """
+    root = F.log10((F.col("n") + UNSEEN) / (total + UNSEEN * (distinct + 1)))
+    table = counts.select("key", "n", root.alias("log"), root.alias("base"), F.lit(0.0).alias("own"))
+    levels = []
+    for length in range(1, depth + 1):
+        contexts = table.where((F.col("n") >= CONTEXT_COUNT) & (F.col("key") != int(END))).select("key", "n")
+        if contexts.isEmpty():
             break
-        # The suffix of a context leaves out its first word.
-        parents = np.zeros(len(keys), np.int64)
-        if tree.levels:
-            above, last = np.divmod(keys, len(words))
-            up = tree.levels[-1].parents[above] if len(tree.levels) > 1 else np.zeros(len(keys), np.int64)
-            parents = find(tree.levels[-1].keys, up * len(words) + last)
-        level = Level(keys, n, parents)
-        probe = shared(spark, SuffixTree(words, tree.root, [*tree.levels, level]))
-        pairs = training.mapInArrow(_successors(probe), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-        keys, n = _numpy(pairs.where(F.col("n") >= word_share * total))
-        tree.grow(level, keys // len(words), keys % len(words), n, total)
-    return tree
-
-
-def scored_texts(docs: DataFrame, train: Column, depth: int = DEPTH, context_share: float = CONTEXT_SHARE, word_share: float = WORD_SHARE) -> DataFrame:
+        known = shared(training.sparkSession, key_filter(contexts))
+        pairs = training.mapInArrow(_successors(known, length), "context bigint, suffix bigint, n bigint")
+        pairs = pairs.groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= WORD_COUNT)
+        above = table.select(F.col("key").alias("suffix"), F.col("log").alias("above"))
+        listed = stored(pairs.join(above, "suffix").mapInArrow(_keyed, "key bigint, context bigint, n bigint, above double"), "successors")
+        states = stored(_states(listed, contexts, total), "states")
+        levels.append(table.join(states.select(F.col("context").alias("key"), "passed_on"), "key", "left"))
+        smoothed = F.log10((F.col("n") + SMOOTHING * F.pow(F.lit(10.0), "above")) / (F.col("times") + SMOOTHING))
+        table = stored(listed.join(states, "context", "left").select(
+            "key", "n", F.coalesce(smoothed, "above").alias("log"), F.lit(None).cast("double").alias("base"),
+            F.coalesce(smoothed - F.col("above") - F.col("passed_on"), F.lit(0.0)).alias("own")), "sequences")
+    levels.append(table.withColumn("passed_on", F.lit(None).cast("double")))
+    tree = levels[0]
+    for level in levels[1:]:
+        tree = tree.unionByName(level)
+    tree = tree.select("key", "n", "base", "own", F.coalesce("passed_on", F.lit(0.0)).alias("passed_on"))
+    return stored(tree.where("base is not null or own != 0 or passed_on != 0"), "tree")
+
+
+def _states(listed: DataFrame, contexts: DataFrame, total: int) -> DataFrame:
+    """Contexts whose successors differ from those of their suffix, with ``times`` seen and the weight ``passed_on`` to the suffix, as log10."""
+    above = F.pow(F.lit(10.0), "above")
+    sums = listed.groupBy("context").agg(
+        F.count("*").alias("words"), F.sum("n").alias("seen"), F.sum(above).alias("share_above"), F.sum(F.col("n") * F.log(F.col("n") / above)).alias("logs"))
+    sums = sums.join(contexts.select(F.col("key").alias("context"), F.col("n").alias("times")), "context")
+    least = F.lit(1e-12)
+    rest, rest_above = F.greatest(1 - F.col("seen") / F.col("times"), least), F.greatest(1 - F.col("share_above"), least)
+    gain = F.col("logs") - F.col("seen") * F.log("times") + F.col("times") * rest * F.log(rest / rest_above)
+    smoothed = (F.col("seen") + SMOOTHING * F.col("share_above")) / (F.col("times") + SMOOTHING)
+    return sums.where(gain > (F.col("words") + 1) * float(np.log(max(total, 2))) / 2).select(
+        "context", "times", F.log10(F.greatest(1 - smoothed, least) / rest_above).alias("passed_on"))
+
+
+def scored_texts(docs: DataFrame, train: Column, depth: int = DEPTH) -> DataFrame:
     """Log10 probability of every text, under a suffix tree learnt from the rows for which ``train`` holds.
 
     A token is a word, with A to Z in lower case, or the end of a text.  Reads
@@ -238,12 +229,17 @@ def scored_texts(docs: DataFrame, train: Column, depth: int = DEPTH, context_sha
     training = docs.where(train).select("text")
     counts = stored(training.mapInArrow(_words, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "words")
     distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    tree = learn_tree(training, counts, distinct, total, depth, context_share, word_share)
-    pieces = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(_score(shared(docs.sparkSession, tree)), PIECES)
-    rare = F.col("n") * F.log10((F.coalesce("seen", F.lit(0)) + UNSEEN) / (total + UNSEEN * (distinct + 1)))
-    return pieces.join(counts.select(F.col("key").alias("word"), F.col("n").alias("seen")), "word", "left").groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(F.col("seen") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"), F.sum(F.col("base") + rare).alias("base_score"), F.sum(F.col("score") + rare).alias("score"))
+    tree = learn_tree(training, counts, distinct, total, depth).select("key", "n", "base", (F.coalesce("base", F.lit(0.0)) + F.col("own") + F.col("passed_on")).alias("value"))
+    is_hot = F.col("n") >= HOT_SHARE * total
+    hot = tree.where(is_hot).orderBy("key").toArrow()
+    hot = shared(docs.sparkSession, tuple(hot[c].to_numpy() for c in ("key", "base", "value")))
+    others = tree.where(~is_hot).select("key", F.col("base").alias("word_base"), "value")
+    pieces = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(_score(hot, shared(docs.sparkSession, key_filter(others)), depth + 1), PIECES)
+    sums = pieces.join(others, "key", "left").groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(F.col("word_base").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
+        F.sum(F.col("base") + F.col("n") * F.coalesce("word_base", F.lit(0.0))).alias("base"), F.sum(F.col("score") + F.col("n") * F.coalesce("value", F.lit(0.0))).alias("value"))
+    unseen = (F.col("n_tokens") - F.col("n_known")) * float(np.log10(UNSEEN / (total + UNSEEN * (distinct + 1))))
+    return sums.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), (F.col("base") + unseen).alias("base_score"), (F.col("value") + unseen).alias("score"))
 
 
 def text_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from tabsight.llm.suffix_tree_model import _words, learn_tree, scored_texts
+from tabsight.llm.suffix_tree_model import END, _words, joined, learn_tree, scored_texts
 from texts import corpus, documents, words
 
 
@@ -40,18 +40,48 @@ def test_contexts_help_on_unseen_texts(spark):
     assert own > 0.6 * base
 
 
-def test_probabilities_of_every_state_add_up_to_one(spark):
-    rng = random.Random(3)
-    texts = [chained(rng, 300) + f" rare{i}" for i in range(40)]
+def tree_of(spark, texts):
     docs = documents(spark, texts)
     seen = docs.mapInArrow(_words, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
     distinct, total = seen.agg(F.count("*"), F.sum("n")).first()
-    tree = learn_tree(docs.select("text"), seen, distinct, total, 2, 2e-5, 2e-4)
-    rest = 1 - (10 ** tree.root).sum()
-    assert len(tree.levels) == 2 and len(tree.suffix) > 60
-    for state in range(len(tree.suffix)):
-        known = 10 ** tree.log_probability(np.full(len(tree.words), state), np.arange(len(tree.words)))
-        assert math.isclose(known.sum() + rest * 10 ** tree.left_to_root[state], 1, rel_tol=1e-6)
+    return {r.key: r for r in learn_tree(docs.select("text"), seen, distinct, total, 2).collect()}
+
+
+def test_probabilities_of_every_state_add_up_to_one(spark):
+    rng = random.Random(3)
+    pairs = " Word5 Word9 Word11 Word6 Word9 Word12" * 5
+    tree = tree_of(spark, [chained(rng, 300) + f" rare{i}" + pairs for i in range(40)])
+    words = np.array([k for k, r in tree.items() if r.base is not None])
+    base = np.array([tree[k].base for k in words.tolist()])
+    rest = 1 - (10 ** base).sum()
+
+    def part(keys, name):
+        return np.array([getattr(tree[k], name) if k in tree else 0.0 for k in keys.tolist()])
+
+    states = 0
+    for last in words[words != END]:
+        pairs = joined(np.full(len(words), last), words)
+        passed_on = tree[int(last)].passed_on
+        logs = base + passed_on + part(pairs, "own")
+        assert math.isclose((10 ** logs).sum() + rest * 10 ** passed_on, 1, rel_tol=1e-6)
+        states += passed_on != 0
+        for context in joined(words[words != END], np.full((words != END).sum(), last)):
+            more = tree[int(context)].passed_on if int(context) in tree else 0.0
+            if more:
+                longer = logs + more + part(joined(np.full(len(words), context), pairs), "own")
+                assert math.isclose((10 ** longer).sum() + rest * 10 ** (passed_on + more), 1, rel_tol=1e-6)
+                states += 1
+    assert states > 60
+
+
+def test_contexts_stay_when_the_corpus_grows(spark):
+    rng = random.Random(4)
+    pairs = [f"left{i} right{i}" for i in range(50)] * 8
+    few = tree_of(spark, pairs)
+    many = tree_of(spark, pairs + [" ".join(f"other{rng.randrange(500)}" for _ in range(1000)) for _ in range(600)])
+    lefts = [k for k, r in few.items() if r.base is not None and r.n == 8 and r.passed_on]
+    assert len(lefts) >= 50
+    assert all(many[k].passed_on for k in lefts)
 
 
 def test_nothing_to_learn_from(spark):
