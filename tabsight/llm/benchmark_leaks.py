@@ -23,7 +23,6 @@ from tabsight.llm.tables import chunks, read_table, shared, text_buffer
 from tabsight.llm.words import mix, rolling, shingle_sets, words_of
 
 COORDINATES = 64
-SMALLEST = 16
 BLOCK_SHINGLES = 1_000_000
 LEAKS = "doc_id bigint, item_id bigint, n_shared bigint, n_shingles bigint"
 
@@ -35,7 +34,7 @@ class ItemIndex:
         self.items = items
         entries = defaultdict(list)
         for i, (_, shingles) in enumerate(items):
-            size = max(SMALLEST, 1 << (len(shingles) - 1).bit_length())
+            size = 1 << (len(shingles) - 1).bit_length()
             for k, value in enumerate(signature(shingles, COORDINATES).tolist()):
                 entries[size, k].append((value, i))
         self.entries, self.maybe = {}, {}

@@ -35,6 +35,14 @@ def test_leaks_equal_brute_force(spark):
     assert benchmark_leaks(documents(spark, []), benchmark).collect() == []
 
 
+def test_short_items_in_long_documents(spark):
+    rng = random.Random(10)
+    items = [sentence(rng, 5 + i % 5) for i in range(300)]
+    docs = documents(spark, [f"{sentence(rng, 300)} {item} {sentence(rng, 300)}" for item in items])
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()) == [(i, i) for i in range(300)]
+
+
 def targets(sizes, weights=(5, 2, 1), most=3):
     """Shares by weight; what is above a source's limit is shared anew."""
     weight = {s: weights[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
