@@ -26,6 +26,16 @@ def text_quality(text: Column) -> Column:
     return 0.1 + 0.9 * F.coalesce(F.length(F.regexp_replace(text, r"[^\p{L}\s]+", "")) / F.nullif(F.length(text), F.lit(0)), F.lit(0.0))
 
 
+def slice_of(key: Column, rows: int) -> Column:
+    """The slice of a key's range, which holds about ``SLICE_ROWS`` of all ``rows`` at most.
+
+    A quality weight only shifts the logarithm of an exponential key, whose
+    density is nowhere above 1 / e.  So slices of equal width in the logarithm
+    are bounded whatever the weights are.
+    """
+    return F.floor(F.log2(F.greatest(key, F.lit(1e-300))) * max(1, math.ceil(rows / SLICE_ROWS * math.log(2) / math.e)))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
     """Per source its ``target``: a share of all words by weight, at most ``most`` times its own words.
 
@@ -65,8 +75,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mos
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     epochs = F.coalesce(F.floor(F.col("target") / F.nullif(F.col("source_size"), F.lit(0))), F.lit(0))
     plan = targets.withColumn("epochs", epochs).withColumn("rest", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("bigint"))
-    count = max(1, math.ceil(rows / SLICE_ROWS))
-    sliced = sized.withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * count))
+    sliced = sized.withColumn("slice", slice_of(F.col("key"), rows))
     before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = sliced.groupBy("source", "slice").agg(F.sum("size").alias("n")).withColumn("ahead", F.coalesce(F.sum("n").over(before), F.lit(0)))
     slices = slices.alias("s").join(plan.alias("p"), F.expr("s.source <=> p.source")).select("s.source", "slice", "ahead", "source_size", "target", "epochs", "rest")

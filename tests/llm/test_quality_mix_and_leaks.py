@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tabsight.llm.benchmark_leaks import benchmark_leaks
 from tabsight.llm.quality_classifier import scored_documents
-from tabsight.llm.source_mix import mixed_documents
+from tabsight.llm.source_mix import SLICE_ROWS, mixed_documents, slice_of
 from texts import corpus, documents, edited, odd_texts, sentence, words
 
 
@@ -83,6 +83,14 @@ def test_better_documents_come_first(spark):
     assert taken[0][1] > 3 * taken[1][1]
 
 
+def test_slices_are_bounded_for_every_quality(spark):
+    rows = 100 * SLICE_ROWS
+    for weight in (1.0, 0.1, 0.01):
+        key = -F.log((F.col("id") + 0.5) / rows) / weight
+        largest = spark.range(rows).groupBy(slice_of(key, rows).alias("slice")).count().agg(F.max("count")).first()[0]
+        assert largest <= 1.01 * SLICE_ROWS
+
+
 def test_mix_of_nothing(spark):
     assert mixed_documents(documents(spark, [])).collect() == []
     assert [r.taken for r in mixed_documents(documents(spark, [None, "", " "])).collect()] == [0, 0, 0]
