@@ -45,8 +45,8 @@ def clean_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents of the mix, with ``epochs`` (times taken whole), ``part`` (first words taken once more) and ``taken`` (words in all)."""
-    mix = mixed_documents(docs).where("taken > 0").select("doc_id", "epochs", "part", "taken")
-    return docs.select("doc_id", "text", "lang", "source", "n_chars").join(mix, "doc_id")
+    columns = ("text", "lang", "source", "n_chars")
+    return mixed_documents(docs, carried=columns).where("taken > 0").select("doc_id", *columns, "epochs", "part", "taken")
 
 
 STAGES = [

@@ -56,7 +56,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) ->
         full, level = now, (total - (taken or 0.0)) / open_weight
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3, seed: int = 0, quality: Column | None = None) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3, seed: int = 0, quality: Column | None = None,
+                    carried: tuple[str, ...] = ()) -> DataFrame:
     """How often, and how far, the mix takes each document.
 
     Reads ``doc_id``, ``source`` and ``text``.  Returns ``doc_id``, ``size``
@@ -65,12 +66,16 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mos
     whole) and ``part`` (first words taken once more).  Only the document at a
     source's limit is taken in part.  Null and empty texts have size 0 and
     nothing is taken of them; null is a source of its own.  The same input and
-    ``seed`` give the same mix.  Other columns are ignored.
+    ``seed`` give the same mix.  There is one row for each document, also for those
+    without an id or with the same one.  Columns named in ``carried`` come along,
+    after ``doc_id``; others are ignored.
     """
     weight = text_quality(F.col("text")) if quality is None else quality
-    draw = (F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    drawn = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+    draw = (F.shiftrightunsigned(drawn, 11) + 0.5) / float(1 << 53)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    sized = stored(docs.select("doc_id", "source", size.alias("size"), (-F.log(draw) / weight).alias("key")), "sizes")
+    columns = ["doc_id", "source", size.alias("size"), (-F.log(draw) / weight).alias("key")]
+    sized = stored(docs.select(*columns), "sizes")
     rows = sized.count()
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     epochs = F.coalesce(F.floor(F.col("target") / F.nullif(F.col("source_size"), F.lit(0))), F.lit(0))
@@ -80,10 +85,12 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mos
     slices = sliced.groupBy("source", "slice").agg(F.sum("size").alias("n")).withColumn("ahead", F.coalesce(F.sum("n").over(before), F.lit(0)))
     slices = slices.alias("s").join(plan.alias("p"), F.expr("s.source <=> p.source")).select("s.source", "slice", "ahead", "source_size", "target", "epochs", "rest")
     inside = Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    if carried:
+        sliced = docs.select(*columns, F.struct(*carried).alias("carried")).withColumn("slice", slice_of(F.col("key"), rows))
     ranked = sliced.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     part = F.greatest(F.lit(0), F.least("size", F.col("rest") - F.col("ahead") - F.col("inside")))
     return ranked.alias("d").join(slices.alias("s"), F.expr("d.source <=> s.source and d.slice = s.slice")).select(
-        "doc_id", "size", "source_size", "target", (F.col("epochs") * F.col("size") + part).alias("taken"), F.col("epochs").cast("int").alias("epochs"), part.alias("part"))
+        "doc_id", *(F.col("carried")[name].alias(name) for name in carried), "size", "source_size", "target", (F.col("epochs") * F.col("size") + part).alias("taken"), F.col("epochs").cast("int").alias("epochs"), part.alias("part"))
 
 
 def source_mix_job(spark: SparkSession, base_dir: str) -> DataFrame:

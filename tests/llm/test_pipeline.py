@@ -1,6 +1,6 @@
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, mixed_sources, run
 from texts import documents, edited, sentence
 
 
@@ -27,3 +27,11 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert set(cut) == set(distinct) and set(cut) - set(clean) == {123}
     mixed = run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in mixed} <= set(clean) and all(r.taken > 0 for r in mixed)
+
+
+def test_mix_keeps_documents_without_an_id_of_their_own(spark, tmp_path):
+    rng = random.Random(13)
+    docs = documents(spark, [sentence(rng, 50) for _ in range(60)], ["a"])
+    docs = docs.selectExpr("case when doc_id < 20 then null when doc_id < 40 then 7 else doc_id end doc_id", "text", "lang", "source", "n_chars")
+    mixed = mixed_sources(spark, docs, str(tmp_path)).select("doc_id", "text", "taken").collect()
+    assert sorted(map(str, mixed)) == sorted(str(r) for r in docs.selectExpr("doc_id", "text", "50L taken").collect())
