@@ -106,7 +106,7 @@ class TableProfile:
         sorted pass runs only when such a column exists.
         """
         cand = (self.stats.where((F.col("numeric_conf") >= R.NUMERIC_CONFIDENCE)
-                                 & (F.col("row_count") >= R.ID_MIN_ROWS)
+                                 & (F.col("n") >= R.ID_MIN_NUMBERS)
                                  & (F.col("unique_pct") >= R.ID_UNIQUE_PCT)
                                  & F.coalesce(F.col("all_integral"), F.lit(False)))
                 .select("column_name").collect())

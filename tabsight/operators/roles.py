@@ -25,7 +25,7 @@ MOSTLY_MISSING_PCT = 80
 HIGH_MISSING_PCT = 30
 HIGH_CARDINALITY_PCT = 80
 SKEW_WARNING = 2
-ID_MIN_ROWS = 25
+ID_MIN_NUMBERS = 25
 
 
 def infer_roles(stats: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def infer_roles(stats: DataFrame) -> DataFrame:
     name = F.coalesce(F.col("label"), F.col("column_name")) if "label" in stats.columns else F.col("column_name")
     s = stats.withColumn("id_like", N.id_like_col(name))
     nm = F.col("non_missing")
-    unique_id = ((F.col("row_count") >= ID_MIN_ROWS) & (F.col("unique_pct") >= ID_UNIQUE_PCT)
+    unique_id = ((F.col("n") >= ID_MIN_NUMBERS) & (F.col("unique_pct") >= ID_UNIQUE_PCT)
                  & F.coalesce(F.col("all_integral"), F.lit(False))
                  & F.coalesce(F.col("monotonic"), F.lit(False)))
     def step(t, r, i):

@@ -68,7 +68,7 @@ class RecordsProfile:
         columns that could be identifiers, and not at all when there are none.
         """
         st = cut_lineage(self.stats())
-        cand = st.where((F.col("numeric_conf") >= R.NUMERIC_CONFIDENCE) & (F.col("row_count") >= R.ID_MIN_ROWS)
+        cand = st.where((F.col("numeric_conf") >= R.NUMERIC_CONFIDENCE) & (F.col("n") >= R.ID_MIN_NUMBERS)
                         & (F.col("unique_pct") >= R.ID_UNIQUE_PCT)
                         & F.coalesce(F.col("all_integral"), F.lit(False))).select("scope", "ordinal")
         if cand.limit(1).count() == 0:

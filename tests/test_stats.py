@@ -53,7 +53,8 @@ def test_role_ladder_edges(spark):
         (dict(column_name="amount", numeric_conf=0.9), ("numeric", "metric")),
         (dict(column_name="amount", numeric_conf=0.8999), ("categorical", "dimension")),
         (dict(column_name="customer_id", numeric_conf=0.95), ("numeric", "id")),
-        (dict(column_name="seq", numeric_conf=1.0, unique_pct=95.0, all_integral=True, monotonic=True), ("numeric", "id")),
+        (dict(column_name="seq", numeric_conf=1.0, unique_pct=95.0, all_integral=True, monotonic=True, n=25), ("numeric", "id")),
+        (dict(column_name="seq", numeric_conf=1.0, unique_pct=95.0, all_integral=True, monotonic=True, n=24), ("numeric", "metric")),
         (dict(column_name="when", datetime_conf=0.85), ("datetime", "datetime")),
         (dict(column_name="note", avg_length=50.0), ("text", "text")),
         (dict(column_name="code", unique_pct=95.0, unique_count=95), ("text", "id")),
@@ -70,3 +71,12 @@ def test_role_ladder_edges(spark):
     df = spark.createDataFrame([tuple(r[k] for k in [f.split()[0] for f in schema.split(", ")]) for r in rows], schema)
     got = [(r.inferred_type, r.role) for r in R.infer_roles(df).collect()]
     assert got == [want for _, want in cases]
+
+
+def test_identifiers_need_25_numbers_not_rows(spark):
+    def role(numbers, rows):
+        df = spark.createDataFrame([(i, i if i < numbers else None) for i in range(rows)], "r long, step long")
+        return {r.column_name: r.role for r in P.TableProfile(df, "t", ["r"]).roles.collect()}["step"]
+
+    assert role(20, 30) == "metric"
+    assert role(25, 30) == "id"
