@@ -20,6 +20,8 @@ def lookup_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inn
     rows = small.count()
     if rows <= max_broadcast_rows:
         return big.join(F.broadcast(small), on, how)
-    salted_big = big.withColumn("_salt", (F.rand() * salt_buckets).cast("int"))
+    # A hash of the row, so that a repeated task deals its rows as before.
+    row = F.xxhash64(*(F.col(f"`{c}`") for c in big.columns))
+    salted_big = big.withColumn("_salt", F.pmod(row, F.lit(salt_buckets)).cast("int"))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_big.join(salted_small, on + ["_salt"], how).drop("_salt")

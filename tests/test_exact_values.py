@@ -11,7 +11,8 @@ from tabsight.functions.values import double_text
 from tabsight.operators.ordered import global_row_number
 from tabsight.plans.chart_jobs import order_day
 from tabsight.plans.draft_jobs import rewrite_verdicts
-from tabsight.sources.uploads import _number_text, csv_records
+from tabsight.sources.uploads import csv_records
+from tabsight.sources.workbooks import number_text
 
 
 def test_double_text_reads_back(spark):
@@ -43,9 +44,9 @@ def test_csv_records():
 
 
 def test_workbook_numbers():
-    assert [_number_text(v) for v in ("12345678901234567", "1.50", "3.0", "1E3", "-0", "0.30000000000000004", "1e-7")] == [
+    assert [number_text(v) for v in ("12345678901234567", "1.50", "3.0", "1E3", "-0", "0.30000000000000004", "1e-7")] == [
         "12345678901234567", "1.5", "3", "1000", "0", "0.30000000000000004", "0.0000001"]
-    assert _number_text("1e999") == "1" + "0" * 999
+    assert number_text("1e999") == "1" + "0" * 999
 
 
 def test_every_row_gets_its_own_position(spark):
