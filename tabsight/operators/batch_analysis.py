@@ -22,7 +22,7 @@ from tabsight.operators.cells import union_all
 from tabsight.operators.joins import lookup_join
 from tabsight.session import union_materialized
 from tabsight.operators.wording import EXPLANATION, RECOMMENDATION
-from tabsight.operators.recommend import DATA_SCHEMA, chart_point, points_in_order, varies
+from tabsight.operators.recommend import DATA_SCHEMA, chart_point, compared, points_in_order, varies
 
 KEYS = ["scope"]
 METRIC_SLOTS = [f"m{i}" for i in range(8)]
@@ -170,14 +170,14 @@ def outlier_fences(wide: DataFrame, names: DataFrame) -> DataFrame:
 
 def _unify(rows: DataFrame, names: DataFrame, seq: int, itype: Column, metric: Column, columns: Column,
            title: Column, summary: Column, value: Column, affected: Column, calc: Column, expl: str, rec: str,
-           chart_keys: Column) -> DataFrame:
+           chart_keys: Column, sides: tuple = ()) -> DataFrame:
     r = rows.join(names, F.col("table_name") == F.col("scope")).drop("scope")
     return r.select("table_name", F.lit(seq).alias("seq"), itype.alias("insight_type"), metric.alias("metric"),
                     columns.alias("columns"), "severity", "confidence", title.alias("title"),
                     summary.alias("summary"), value.cast("double").alias("value"),
                     affected.cast("long").alias("rows_affected"), calc.alias("calculation"),
                     F.lit(expl).alias("explanation"), F.lit(rec).alias("recommendation"),
-                    chart_keys.cast(f"array<{CHART_KEY}>").alias("chart_keys"))
+                    chart_keys.cast(f"array<{CHART_KEY}>").alias("chart_keys"), compared(*sides))
 
 
 def _ck(t, x, y, g=None):
@@ -198,45 +198,45 @@ def insights(wide: DataFrame, names: DataFrame, roles: DataFrame, quality: DataF
            .otherwise(F.concat(n("column_name"), F.lit(" has gaps that affect charts and totals"))))
     parts.append(_unify(q, names, 1, n("insight_type"), n("metric"),
                         F.filter(F.array(n("column_name")), lambda c: c.isNotNull()), qt,
-                        F.format_string("%s: %.2f", n("metric"), n("value")), n("value"), n("rows_affected"),
+                        F.format_string("%s: %,.2f", n("metric"), n("value")), n("value"), n("rows_affected"),
                         F.concat(F.lit("profile "), n("metric")), EXPLANATION["quality"],
                         RECOMMENDATION["quality"], none))
     t = I.trend(wide, None, n("t0_day"), "m0_num", keys=KEYS)
     parts.append(_unify(t, names, 2, F.lit("trend"), F.lit("period_change_percentage"), F.array(n("t0"), n("m0")),
-                        F.format_string("%s changed %.2f%% from first to last day", _label(n("m0")), n("change_pct")),
-                        F.format_string("%s moved from %.2f to %.2f.", _label(n("m0")), n("first_value"), n("last_value")),
+                        F.format_string("%s changed %,.2f%% from first to last day", _label(n("m0")), n("change_pct")),
+                        F.format_string("%s moved from %,.2f to %,.2f.", _label(n("m0")), n("first_value"), n("last_value")),
                         n("change_pct"), n("rows_affected"),
                         F.format_string("sum(%s) per day of %s, last vs first day", n("m0"), n("t0")),
                         EXPLANATION["trend"],
                         RECOMMENDATION["trend"],
-                        F.array(_ck("line", n("t0"), n("m0")))))
+                        F.array(_ck("line", n("t0"), n("m0"))), (("first day", "first_value"), ("last day", "last_value"))))
     c = I.top_category(wide, None, "d0_txt", "m0_num", keys=KEYS)
     parts.append(_unify(c, names, 3, n("insight_type"), F.lit("top_category_share"), F.array(n("d0"), n("m0")),
-                        F.format_string("%s holds %.2f%% of %s", n("top_value"), n("share_pct"), _label(n("m0"))),
-                        F.format_string("%s accounts for %.2f%% of total %s.", n("top_value"), n("share_pct"),
+                        F.format_string("%s holds %,.2f%% of %s", n("top_value"), n("share_pct"), _label(n("m0"))),
+                        F.format_string("%s accounts for %,.2f%% of total %s.", n("top_value"), n("share_pct"),
                                         _label(n("m0"))),
                         n("share_pct"), n("rows_affected"), F.format_string("sum(%s) by %s / total", n("m0"), n("d0")),
                         EXPLANATION["share"],
                         RECOMMENDATION["share"],
-                        F.array(_ck("bar", n("d0"), n("m0")), _ck("horizontal_bar", n("d0"), n("m0"), "concentration"))))
+                        F.array(_ck("bar", n("d0"), n("m0")), _ck("horizontal_bar", n("d0"), n("m0"), "concentration")), (("largest group", "top_sum"), ("all groups", "total"))))
     c = I.top_category(rows_without_metric(wide, names).withColumn("row_count", F.lit(1.0)), None, "d0_txt", "row_count", keys=KEYS)
     parts.append(_unify(c, names, 3, n("insight_type"), F.lit("top_category_share"), F.array(n("d0")),
-                        F.format_string("%s holds %.2f%% of rows", n("top_value"), n("share_pct")),
-                        F.format_string("%s accounts for %.2f%% of all rows.", n("top_value"), n("share_pct")),
+                        F.format_string("%s holds %,.2f%% of rows", n("top_value"), n("share_pct")),
+                        F.format_string("%s accounts for %,.2f%% of all rows.", n("top_value"), n("share_pct")),
                         n("share_pct"), n("rows_affected"), F.format_string("rows by %s / total", n("d0")),
                         EXPLANATION["share"], RECOMMENDATION["share"],
-                        F.array(_ck("bar", n("d0"), None), _ck("horizontal_bar", n("d0"), None, "concentration"))))
+                        F.array(_ck("bar", n("d0"), None), _ck("horizontal_bar", n("d0"), None, "concentration")), (("largest group", "top_sum"), ("all groups", "total"))))
     g = I.segment_ratio(wide, None, "d0_txt", "m0_num", keys=KEYS)
     parts.append(_unify(g, names, 4, F.lit("segment_difference"), F.lit("highest_to_lowest_mean_ratio"),
                         F.array(n("d0"), n("m0")),
-                        F.format_string("%s averages %.2f times %s on %s", n("highest"), n("ratio"), n("lowest"),
+                        F.format_string("%s averages %,.2f times %s on %s", n("highest"), n("ratio"), n("lowest"),
                                         _label(n("m0"))),
-                        F.format_string("Mean %s: %s %.2f vs %s %.2f.", _label(n("m0")), n("highest"), n("highest_mean"),
+                        F.format_string("Mean %s: %s %,.2f vs %s %,.2f.", _label(n("m0")), n("highest"), n("highest_mean"),
                                         n("lowest"), n("lowest_mean")),
                         n("ratio"), n("rows_affected"), F.format_string("mean(%s) by %s, highest / lowest", n("m0"), n("d0")),
                         EXPLANATION["segments"],
                         RECOMMENDATION["segments"],
-                        F.array(_ck("box_plot", n("d0"), n("m0")), _ck("bar", n("d0"), n("m0")))))
+                        F.array(_ck("box_plot", n("d0"), n("m0")), _ck("bar", n("d0"), n("m0"))), (("highest mean", "highest_mean"), ("lowest mean", "lowest_mean"))))
     metrics = METRIC_SLOTS_SHAPED
     freq = I.metric_frequencies(wide, metrics, keys=KEYS)
     shapes = I.metric_shapes(freq, keys=KEYS)
@@ -245,7 +245,7 @@ def insights(wide: DataFrame, names: DataFrame, roles: DataFrame, quality: DataF
     col = _slot_name(n("column_name"))
     parts.append(_unify(o, names, 5, F.lit("outlier"), F.lit("iqr_outlier_count"), F.array(col),
                         F.concat(col, F.lit(" has values far from the rest")),
-                        F.format_string("%d values (%.2f%%) lie outside the usual range.", n("outliers"), n("outlier_pct")),
+                        F.format_string("%,d values (%,.2f%%) lie outside the usual range.", n("outliers"), n("outlier_pct")),
                         n("outliers"), n("outliers"),
                         F.concat(F.lit("values outside Q1 - 1.5*IQR .. Q3 + 1.5*IQR of "), col),
                         EXPLANATION["outlier"],
@@ -255,7 +255,7 @@ def insights(wide: DataFrame, names: DataFrame, roles: DataFrame, quality: DataF
     d = d.withColumn("_r", F.row_number().over(Window.partitionBy("table_name").orderBy("pos"))).where(F.col("_r") <= 2)
     parts.append(_unify(d, names, 7, F.lit("distribution"), n("kind"), F.array(col),
                         F.concat(col, F.lit(" is spread unevenly ("), n("kind"), F.lit(")")),
-                        F.format_string("%s of %s is %.2f.", n("kind"), col, n("value")), n("value"), n("n"),
+                        F.format_string("%s of %s is %,.2f.", n("kind"), col, n("value")), n("value"), n("n"),
                         F.concat(n("kind"), F.lit("("), col, F.lit(")")),
                         EXPLANATION["distribution"],
                         RECOMMENDATION["distribution"], none))
@@ -263,7 +263,7 @@ def insights(wide: DataFrame, names: DataFrame, roles: DataFrame, quality: DataF
     a, b = _slot_name(n("column_a")), _slot_name(n("column_b"))
     parts.append(_unify(p, names, 6, F.lit("correlation"), F.lit("pearson_correlation"), F.array(a, b),
                         F.format_string("%s and %s move together (%s)", a, b, n("direction")),
-                        F.format_string("Pearson r between %s and %s is %.2f.", a, b, n("r")), n("r"), n("pairs"),
+                        F.format_string("Pearson r between %s and %s is %,.2f.", a, b, n("r")), n("r"), n("pairs"),
                         F.format_string("pearson_corr(%s, %s)", a, b),
                         EXPLANATION["correlation"],
                         RECOMMENDATION["correlation"],

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tabsight.operators import batch_analysis as B
 from tabsight.operators import recommend as RC
 from tabsight.operators import roles as R
+from tabsight.operators.report_text import report_sections
 from tabsight.plans import records_jobs as RJ
-from tabsight.plans import report_jobs as RPT
 from tabsight.plans.profile_jobs import candidate_columns_of
 from tabsight.session import cut_lineage
 from tabsight.sources.records import decoded_records
@@ -26,7 +26,10 @@ class DatasetAnalysis:
             F.col("dataset_id").alias("scope"), "row_count", "column_count", "missing_cells", "missing_cell_pct",
             "duplicate_rows", "duplicate_pct", "warning_count", "quality_score",
             R.band_expr(F.col("quality_score")).alias("band")))
-        slots = B.dataset_slots(self.roles, candidate_columns_of(self.roles))
+        # Business terms are looked for in the headers as uploaded, too.
+        headers = columns.select(F.col("dataset_id").alias("scope"), F.col("position").cast("int").alias("ordinal"), F.col("original_name").alias("label"))
+        labelled = self.roles.join(headers.dropDuplicates(["scope", "ordinal"]), ["scope", "ordinal"], "left")
+        slots = B.dataset_slots(self.roles, candidate_columns_of(labelled))
         self.names = cut_lineage(B.slot_names(slots))
         self.wide = cut_lineage(B.analysis_rows(rp.cells, slots))
 
@@ -59,7 +62,4 @@ def insight_generate_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_generate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered report section rows for every stored dataset."""
     a = stored_analysis(spark, base_dir)
-    ranked = a.ranked_insights()
-    lists = R.role_lists(a.roles)
-    sections = RPT.report_sections_of(ranked, a.quality, lists)
-    return sections.withColumnRenamed("table_name", "dataset_id")
+    return report_sections(cut_lineage(a.ranked_insights()), a.quality, a.roles).withColumnRenamed("table_name", "dataset_id")
