@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsight.operators.stats import row_order
+from tabsight.sources.page_index import sorted_table
 from tabsight.sources.tables import ROW_ORDER, read_table
 
 MAX_PAGE = 200
@@ -39,6 +40,12 @@ def preview_page_job(spark: SparkSession, base_dir: str, offset: int = 0, limit:
     return preview_page_of(df, ROW_ORDER["retail_orders"], offset, limit)
 
 
+def last_orders_page_job(spark: SparkSession, base_dir: str, size: int = 50) -> DataFrame:
+    """The last page of the retail orders in their declared row order, read through an index of pages."""
+    orders = sorted_table(read_table(spark, base_dir, "retail_orders"), ROW_ORDER["retail_orders"], part_rows=5_000)
+    return orders.page(max(1, orders.pages(size)), size)
+
+
 def dataset_listing_job(spark: SparkSession, base_dir: str, offset: int = 0, limit: int = 50) -> DataFrame:
     """Stored datasets, newest first, with column counts."""
     cat = read_table(spark, base_dir, "dataset_catalog")
@@ -60,3 +67,12 @@ SELECT (row_number() OVER (ORDER BY c.created_at DESC, c.dataset_id) - 1)::BIGIN
 FROM dataset_catalog c LEFT JOIN (SELECT dataset_id, count(*) AS n FROM dataset_columns GROUP BY 1) k USING (dataset_id)
 ORDER BY position LIMIT 50
 """
+
+# The last page of 50 rows.
+LAST_ORDERS_PAGE_SQL = """
+SELECT * FROM retail_orders
+ORDER BY loaded_at NULLS FIRST, order_id NULLS FIRST, order_date NULLS FIRST, region NULLS FIRST, channel NULLS FIRST, customer_segment NULLS FIRST,
+         product_category NULLS FIRST, customer_number NULLS FIRST, units_sold NULLS FIRST, revenue NULLS FIRST, cost NULLS FIRST, discount_pct NULLS FIRST,
+         returned NULLS FIRST, amount_text NULLS FIRST, notes NULLS FIRST
+LIMIT 50 OFFSET (SELECT (count(*) - 1) // 50 * 50 FROM retail_orders)
+"""
