@@ -1,9 +1,7 @@
-"""Column-name rules: identifiers, dates, business terms, slugs."""
+"""Column-name rules: identifiers, dates, business terms."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,11 +19,6 @@ METRIC_TERMS = ["revenue", "sales", "profit", "amount", "cost", "margin", "price
 DIMENSION_TERMS = ["region", "category", "product", "segment", "market", "channel"]
 
 
-def id_like(name: str) -> bool:
-    low = name.lower()
-    return bool(re.search(ID_NAME_PATTERN, low)) or low.endswith("_id")
-
-
 def id_like_col(name: Column) -> Column:
     low = F.lower(name)
     return low.rlike(ID_NAME_PATTERN) | low.endswith("_id")
@@ -45,8 +38,3 @@ def term_rank_col(label: Column, terms: list[str]) -> Column:
     for i in range(len(terms) - 1, -1, -1):
         expr = F.when(label.contains(terms[i]), F.lit(i)).otherwise(expr)
     return expr
-
-
-def slug(value: str) -> str:
-    """Lower-case, runs outside 0-9a-z become '_', edges stripped."""
-    return re.sub(r"[^0-9a-z]+", "_", value.lower()).strip("_")
