@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tabsight._shipping import ship_by_value
 from tabsight.llm.tables import chunks, read_table, text_buffer
-from tabsight.llm.windows import Strings, deal, mask_of, repeated_spans
+from tabsight.llm.windows import Strings, bucket_count, deal, mask_of, repeated_spans
 from tabsight.llm.words import mix, rolling
 
 GRAM = 20
@@ -79,7 +79,7 @@ def repeated_byte_spans(docs: DataFrame, length: int = 200, id_column: str = "do
     Spans of a text may touch or overlap.  Ids must be integers and unique.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text")).where("id is not null and text is not null")
-    buckets = buckets or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or bucket_count(texts)
     return repeated_spans(deal(texts, length, GRAM, buckets, _units, CHUNK), _sort(length), length, buckets)
 
 

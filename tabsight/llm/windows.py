@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabsight._shipping import ship_by_value
 from tabsight.llm.tables import CHUNK_BYTES, chunks, text_buffer
@@ -26,6 +27,7 @@ PACKED = "bucket int, n_places bigint, n_strings bigint, n_bytes bigint, packed
 CODEC = "zstd"
 COMPRESSION = 5
 PART_BYTES = 2 << 20
+BUCKET_BYTES = 16 << 20
 
 
 NO_SPANS = pd.DataFrame({"id": [], "first": [], "last": []}).astype("int64")
@@ -69,6 +71,15 @@ def super_kmers(units: np.ndarray, firsts: np.ndarray, window: int, gram: int) -
     return begins, ends - begins, least[begins] >> np.uint64(28)
 
 
+def bucket_count(texts: DataFrame) -> int:
+    """Buckets for all of ``texts``: about ``BUCKET_BYTES`` of text each, so that one fits a task however large the corpus is.
+
+    There are at least two for each shuffle partition, which keeps small inputs spread out.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+
+
 def deal(texts: DataFrame, window: int, gram: int, buckets: int, units_of: Callable, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row per bucket and chunk of ``texts`` (columns ``id`` and ``text``), holding the strings of that bucket.
 

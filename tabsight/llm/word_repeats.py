@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tabsight._shipping import ship_by_value
 from tabsight.llm.tables import chunks, read_table, text_buffer
-from tabsight.llm.windows import Strings, deal, mask_of, repeated_spans
+from tabsight.llm.windows import Strings, bucket_count, deal, mask_of, repeated_spans
 from tabsight.llm.words import hash_words, rolling, word_bounds, words_of
 
 GRAM = 5
@@ -49,7 +49,7 @@ def repeated_word_spans(docs: DataFrame, window: int = 35, id_column: str = "doc
     Spans of a text may touch or overlap.  Ids must be integers and unique.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text")).where("id is not null and text is not null")
-    buckets = buckets or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or bucket_count(texts)
     dealt = deal(texts, window, min(GRAM, window), buckets, _units)
     return repeated_spans(dealt, _count(window), window, buckets)
 

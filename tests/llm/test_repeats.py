@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from tabsight.llm import windows
 from tabsight.llm.byte_repeats import without_repeated_bytes
 from tabsight.llm.word_repeats import without_repeated_passages
 from texts import corpus, documents, edited, sentence, words
@@ -54,3 +55,13 @@ def test_odd_tables(spark, operator):
     assert operator(documents(spark, [])).collect() == []
     docs = documents(spark, [None, "w " * 300, ""]).selectExpr("*", "1 id", "2 spans", "3 kept", "4 bucket")
     assert sorted((r[0], r[1], r[2]) for r in operator(docs).collect())[::2] == [(0, 0, 0), (2, 0, 0)]
+
+
+def test_buckets_follow_the_size_of_the_texts(spark, monkeypatch):
+    texts = repeats(7)
+    docs = documents(spark, texts)
+    few = sorted(without_repeated_passages(docs).collect())
+    monkeypatch.setattr(windows, "BUCKET_BYTES", 500)
+    size = sum(len((t or "").encode()) for t in texts)
+    assert windows.bucket_count(docs) == -(-size // 500) > 100
+    assert sorted(without_repeated_passages(docs).collect()) == few
