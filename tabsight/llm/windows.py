@@ -189,8 +189,10 @@ def repeated_spans(dealt: DataFrame, repeated: Callable[[Strings], tuple[np.ndar
         ids, sizes = np.unique(spans[:, 0], return_counts=True)
         return pd.DataFrame({"id": ids, "spans": [part.tobytes() for part in np.split(spans[:, 1:], np.cumsum(sizes))[:-1]]})
 
-    found = dealt.groupBy("bucket").applyInPandas(search, "slot int, packed binary")
-    return found.groupBy("slot").applyInPandas(by_text, "id bigint, spans binary")
+    # Tasks grow in number with the buckets, not with a setting made for other jobs.
+    tasks = -(-slots // 2)
+    found = dealt.repartition(tasks, "bucket").groupBy("bucket").applyInPandas(search, "slot int, packed binary")
+    return found.repartition(tasks, "slot").groupBy("slot").applyInPandas(by_text, "id bigint, spans binary")
 
 
 def mask_of(spans: pa.Scalar, size: int) -> np.ndarray | None:
