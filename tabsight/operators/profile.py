@@ -19,15 +19,16 @@ from tabsight.operators import cells as C
 from tabsight.operators import roles as R
 from tabsight.operators import sequence as Q
 from tabsight.operators import stats as S
+from tabsight.operators.repeated import row_print
 
 
 def duplicate_summary(df: DataFrame) -> DataFrame:
     """(row_count, duplicate_rows, largest_group) of exact duplicate rows.
 
-    Rows are grouped on every column (nulls equal, NaN equal, -0.0 = 0.0);
-    partial aggregation collapses a hot repeated row before the shuffle.
+    Rows are compared by 128 bits of hash, so a row costs the shuffle as much
+    however wide it is; a hot repeated row is counted before it moves.
     """
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("g"))
+    groups = df.groupBy(*row_print(df)).agg(F.count(F.lit(1)).alias("g"))
     return groups.agg(F.coalesce(F.sum("g"), F.lit(0)).cast("long").alias("row_count"),
                       F.coalesce(F.sum(F.col("g") - 1), F.lit(0)).cast("long").alias("duplicate_rows"),
                       F.coalesce(F.max("g"), F.lit(0)).cast("long").alias("largest_group"))

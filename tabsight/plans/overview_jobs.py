@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tabsight.functions import values as V
 from tabsight.operators.cells import union_all
 from tabsight.operators.comovement import pairwise_correlations
 from tabsight.operators.load_profiles import load_states, profile_history
-from tabsight.operators.repeated import repeated_records
+from tabsight.operators.repeated import record_samples, repeated_records
 from tabsight.operators.segments import segment_overview
 from tabsight.plans.chart_jobs import order_day
 from tabsight.plans.profile_jobs import candidate_columns_job
@@ -43,16 +45,26 @@ def category_comovement_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("category_a", "category_b", F.col("n").alias("days"), F.round("r", 4).alias("r"))
 
 
-def repeated_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Orders and account snapshots that were delivered more than once, and the columns that differ."""
+def _by_record(spark: SparkSession, base_dir: str, operator: Callable[[DataFrame, list[str]], DataFrame], *columns: str) -> DataFrame:
+    """``columns`` of what ``operator`` returns for each business table and the key of its records."""
     frames = []
     for table, keys in RECORD_KEYS.items():
         second = F.col(keys[1]) if len(keys) > 1 else F.lit("")
-        frames.append(repeated_records(read_table(spark, base_dir, table), keys).select(
-            F.lit(table).alias("table_name"), F.col(keys[0]).alias("record_id"), second.alias("snapshot_date"), "records", "duplicate_rows", "changed_columns"))
+        frames.append(operator(read_table(spark, base_dir, table), keys).select(
+            F.lit(table).alias("table_name"), F.col(keys[0]).alias("record_id"), second.alias("snapshot_date"), *columns))
     return union_all(frames)
 
 
+def repeated_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and account snapshots that were delivered more than once, and the columns that differ."""
+    return _by_record(spark, base_dir, repeated_records, "records", "duplicate_rows", "changed_columns")
+
+
+def repeated_record_samples_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to five different versions of each order and account snapshot that was delivered more than once."""
+    return _by_record(spark, base_dir, record_samples, "sample_rank", "copies", "record")
+
+
 def store_load_profiles(df: DataFrame, load, path: str) -> DataFrame:
     """Profile the loads in ``df``, replace their states in the store at ``path``, and return the states of all stored loads."""
     return sinks.replaced(load_states(df, load), path, "load")

@@ -1,9 +1,10 @@
 """Segments, correlations, repeated records and load profiles on small tables, against plain loops."""
 
 import datetime
+import json
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tabsight.operators.comovement import pairwise_correlations
 from tabsight.operators.load_profiles import load_states, profile_history
-from tabsight.operators.repeated import repeated_records
+from tabsight.operators.profile import duplicate_summary
+from tabsight.operators.repeated import record_samples, repeated_records
 from tabsight.operators.segments import segment_overview
 from tabsight.plans.overview_jobs import store_load_profiles
 
@@ -97,3 +99,36 @@ def test_a_new_load_adds_to_the_store_and_a_repeated_one_replaces_its_own(spark,
     assert counts[1, "x"] == 30 and counts[2, "t"] == 100
     empty = profile_history(load_states(spark.createDataFrame([(1, None, None, None)], LOADS), F.col("load"))).where("column_name = 'x'").first()
     assert (empty.row_count, empty.missing_pct, empty.mean, empty.approx_unique, empty.approx_median) == (1, 100.0, None, 0.0, None)
+
+
+def test_duplicate_rows_by_their_hashes(spark):
+    """Equal rows count as copies; values that change places, or stand beside nulls, don't."""
+    nan = float("nan")
+    rows = [("a", None, 1.0, [1]), (None, "a", 1.0, [1]), ("a", "", 1.0, [1]), ("", "a", 1.0, [1]), ("ab", "c", nan, [1]), ("a", "bc", nan, [1]),
+            ("ab", "c", nan, [1, 2]), ("ab", "c", nan, None), (None, None, 0.0, []), (None, None, None, [])]
+    schema = "x string, `y z` string, n double, list array<int>"
+    assert duplicate_summary(spark.createDataFrame(rows, schema)).first()[:] == (10, 0, 1)
+    more = rows + rows[:5] * 2 + [(None, None, -0.0, [])]
+    assert duplicate_summary(spark.createDataFrame(more, schema).repartition(5)).first()[:] == (21, 11, 3)
+    assert duplicate_summary(spark.createDataFrame([], schema)).first()[:] == (0, 0, 0)
+
+
+def test_samples_of_repeated_records(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice([None, "", *"abcdefgh"]), rng.randrange(3), rng.choice([None, *range(9)])) for _ in range(300)]
+    rows += [("once", 1, 1), ("same", 1, 1), ("same", 1, 1)]
+    df = spark.createDataFrame(rows, "id string, part int, `units sold` int")
+    versions = defaultdict(Counter)
+    for r in rows:
+        versions[r[:2]][r] += 1
+    found = record_samples(df, ["id", "part"]).collect()
+    by_key = defaultdict(list)
+    for r in found:
+        record = json.loads(r.record)
+        assert list(record) == ["id", "part", "units sold"]
+        assert versions[r.id, r.part][tuple(record.values())] == r.copies
+        by_key[r.id, r.part].append((r.sample_rank, r.record))
+    assert {k: len(v) for k, v in by_key.items()} == {k: min(5, len(v)) for k, v in versions.items() if sum(v.values()) > 1}
+    assert all(len(set(r for _, r in v)) == len(v) and sorted(i for i, _ in v) == list(range(1, len(v) + 1)) for v in by_key.values())
+    assert sorted(record_samples(df.repartition(9), ["id", "part"]).collect(), key=repr) == sorted(found, key=repr)
+    assert {r.sample_rank for r in record_samples(df, ["id", "part"], 1).collect()} == {1}
