@@ -3,6 +3,8 @@ store and re-store profiles by dataset, rank datasets by quality."""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tabsight.operators import sequence as Q
 from tabsight.operators import stats as S
 from tabsight.sources import records as REC
 from tabsight.sources import sinks
-from tabsight.session import cut_lineage
+from tabsight.session import cut_lineage, staged
 from tabsight.sources.tables import read_table
 
 
@@ -35,7 +37,7 @@ class RecordsProfile:
 
     def __init__(self, decoded: DataFrame, columns: DataFrame):
         self.columns = columns
-        self.decoded = decoded
+        self.decoded = staged(decoded, "decoded")
         self.cells = REC.record_cells(self.decoded).select(
             F.col("dataset_id").alias("scope"), F.col("position").alias("ordinal"), "row_index",
             "name", F.col("value").alias("key"), F.col("kind").alias("cell_kind"))
@@ -45,21 +47,22 @@ class RecordsProfile:
                                    F.col("name").alias("column_name"), F.lit("record").alias("kind"),
                                    F.lit("record").alias("dtype")).dropDuplicates(["scope", "ordinal"])
 
-    @property
+    @cached_property
     def freq(self) -> DataFrame:
-        return self.cells.groupBy("scope", "ordinal", "key", "cell_kind").agg(F.count(F.lit(1)).alias("cnt"))
+        """Occurrences of each value of a column, and the first record that has it."""
+        return staged(self.cells.groupBy("scope", "ordinal", "key", "cell_kind").agg(
+            F.count(F.lit(1)).alias("cnt"), F.min("row_index").alias("first_row")), "frequencies")
 
     def quartiles(self) -> DataFrame:
         return S.quartiles(self.freq, self.meta())
 
     def stats(self) -> DataFrame:
-        freq = self.freq
-        t = self.cells.where(F.col("key").isNotNull()).select(
-            "scope", "ordinal", "row_index", V.trimmed(F.col("key")).alias("t"))
-        fmts = (t.select("scope", "ordinal", "row_index", D.format_index(F.col("t")).alias("fmt"))
+        t = self.freq.where(F.col("key").isNotNull()).select(
+            "scope", "ordinal", "first_row", V.trimmed(F.col("key")).alias("t"))
+        fmts = (t.select("scope", "ordinal", "first_row", D.format_index(F.col("t")).alias("fmt"))
                  .groupBy("scope", "ordinal")
-                 .agg(F.min_by("fmt", F.when(F.col("fmt").isNotNull(), F.col("row_index"))).alias("fmt")))
-        return S.column_stats(freq, self.meta(), fmts)
+                 .agg(F.min_by("fmt", F.when(F.col("fmt").isNotNull(), F.col("first_row"))).alias("fmt")))
+        return S.column_stats(self.freq.drop("first_row"), self.meta(), fmts)
 
     def roles(self) -> DataFrame:
         """Column roles; statistics are materialised once in the shared checkpoint folder.
@@ -79,18 +82,16 @@ class RecordsProfile:
         mono = mono.select("scope", "ordinal", (F.col("increasing") | F.col("decreasing")).alias("monotonic"))
         return R.column_warning_codes(R.infer_roles(st.join(mono, ["scope", "ordinal"], "left")))
 
-    def duplicates(self) -> DataFrame:
-        """(dataset_id, duplicate_rows): rows equal in every column value."""
-        groups = self.decoded.groupBy("dataset_id", REC.row_content().alias("sig")).agg(F.count(F.lit(1)).alias("g"))
-        return groups.groupBy("dataset_id").agg(F.sum(F.col("g") - 1).alias("duplicate_rows"))
+    def row_counts(self) -> DataFrame:
+        """(dataset_id, row_count, duplicate_rows): duplicates equal an earlier row in every column value."""
+        groups = self.decoded.groupBy("dataset_id", F.md5(REC.row_content()).alias("sig")).agg(F.count(F.lit(1)).alias("g"))
+        return groups.groupBy("dataset_id").agg(F.sum("g").alias("row_count"), F.sum(F.col("g") - 1).alias("duplicate_rows"))
 
     def dataset_rows(self, roles: DataFrame) -> DataFrame:
         ds_cols = self.columns.groupBy("dataset_id").agg(F.count(F.lit(1)).cast("int").alias("column_count"))
-        rows = self.decoded.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("row_count"))
         per = roles.groupBy(F.col("scope").alias("dataset_id")).agg(
             F.sum("missing_count").alias("missing_cells"), F.sum(F.size("warning_codes")).alias("column_warnings"))
-        d = (ds_cols.join(rows, "dataset_id", "left").join(per, "dataset_id", "left")
-                    .join(self.duplicates(), "dataset_id", "left"))
+        d = ds_cols.join(self.row_counts(), "dataset_id", "left").join(per, "dataset_id", "left")
         d = d.select("dataset_id", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"), "column_count",
                      F.coalesce("missing_cells", F.lit(0)).cast("long").alias("missing_cells"),
                      F.coalesce("duplicate_rows", F.lit(0)).cast("long").alias("duplicate_rows"),
@@ -136,13 +137,13 @@ def store_dataset_profiles(spark: SparkSession, base_dir: str, records: DataFram
     """Profile the given datasets and replace their stored rows; returns the store folder."""
     root = sinks.store_root(spark, base_dir)
     ds_rows, col_rows = profile_datasets(records, columns)
-    sinks.replace_partitions(col_rows, f"{root}/column_profiles")
-    sinks.replace_partitions(ds_rows, f"{root}/dataset_profiles")
+    sinks.replace_rows(col_rows, f"{root}/column_profiles")
+    sinks.replace_rows(ds_rows, f"{root}/dataset_profiles")
     return root
 
 
 def _stored_rows(spark, root, columns):
-    stored = sinks.read_store(spark, f"{root}/dataset_profiles")
+    stored = sinks.stored_rows(spark, f"{root}/dataset_profiles")
     ids = columns.select("dataset_id").distinct()
     return stored.join(ids, "dataset_id", "left_semi").select(*DATASET_COLUMNS)
 
@@ -176,7 +177,7 @@ def profile_store_rerun_job(spark: SparkSession, base_dir: str) -> DataFrame:
             "quality_score", F.when(F.col("_stop"), F.raise_error(F.lit("run stopped")))
             .otherwise(F.col("quality_score"))).drop("_stop")
         try:
-            sinks.replace_partitions(broken, f"{root}/dataset_profiles")
+            sinks.replace_rows(broken, f"{root}/dataset_profiles")
         except Exception as stopped:
             if "run stopped" not in str(stopped):
                 raise

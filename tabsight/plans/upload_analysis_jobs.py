@@ -49,7 +49,7 @@ def upload_analysis_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = upload_store(spark, base_dir)
     outcomes, columns, rows = ingest_uploads(spark, read_table(spark, base_dir, "upload_files"), root)
     analysis = DatasetAnalysis(decoded_uploads(rows, columns), columns)
-    sinks.replace_partitions(analysis.roles.withColumnRenamed("scope", "dataset_id"), f"{root}/column_profiles")
+    sinks.replace_rows(analysis.roles.withColumnRenamed("scope", "dataset_id"), f"{root}/column_profiles")
     reports = f"{root}/reports"
     report_store.store_run(reports, 1, columns, analysis.charts().withColumnRenamed("table_name", "dataset_id"),
                            analysis.ranked_insights().withColumnRenamed("table_name", "dataset_id"))

@@ -17,22 +17,18 @@ from tabsight.operators.joins import lookup_join
 CELL_KINDS = ("string", "number", "boolean", "null")
 
 
-def decode_value(v: Column) -> Column:
-    """struct(kind, value) of one VARIANT JSON value (null when absent)."""
-    t = F.schema_of_variant(v)
-    is_null = v.isNull() | F.is_variant_null(v)
-    kind = (F.when(is_null, F.lit("null"))
+def decode_value(v: Column, t: Column) -> tuple[Column, Column]:
+    """Kind and text of one VARIANT JSON value (null when absent) of type ``t``."""
+    kind = (F.when(t.isNull() | (t == "VOID"), F.lit("null"))
              .when(t == "STRING", F.lit("string"))
              .when(t == "BOOLEAN", F.lit("boolean"))
              .when(t.rlike("^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"), F.lit("number"))
              .otherwise(F.lit("string")))
     text = F.variant_get(v, "$", "string")
-    number = F.when(t.isin("DOUBLE", "FLOAT"), V.double_text(F.variant_get(v, "$", "double"))).otherwise(text)
-    value = (F.when(kind == "null", F.lit(None).cast("string"))
-              .when(kind == "boolean", F.lower(text))
-              .when(kind == "number", number)
+    value = (F.when(t == "BOOLEAN", F.lower(text))
+              .when(t.isin("DOUBLE", "FLOAT"), V.double_text(F.variant_get(v, "$", "double")))
               .otherwise(text))
-    return F.struct(kind.alias("kind"), value.alias("value"))
+    return kind, value
 
 
 def column_lists(columns: DataFrame) -> DataFrame:
@@ -45,14 +41,18 @@ def column_lists(columns: DataFrame) -> DataFrame:
 def decoded_records(records: DataFrame, columns: DataFrame) -> DataFrame:
     """(dataset_id, row_index, cells array<struct<position,name,kind,value>>)."""
     rec = lookup_join(records.select("dataset_id", "row_index", "record"), column_lists(columns), ["dataset_id"])
-    m = F.from_json(F.col("record"), "map<string,variant>")
-    rec = rec.withColumn("_m", m)
-    cells = F.transform("cols", lambda c: F.struct(
-        c["position"].alias("position"), c["name"].alias("name"),
-        decode_value(F.element_at(F.col("_m"), c["name"])).alias("d")))
-    flat = F.transform(cells, lambda c: F.struct(c["position"].alias("position"), c["name"].alias("name"),
-                                                 c["d"]["kind"].alias("kind"), c["d"]["value"].alias("value")))
-    return rec.select("dataset_id", "row_index", flat.alias("cells"))
+    rec = rec.withColumn("_m", F.from_json(F.col("record"), "map<string,variant>"))
+
+    def described(c, **more):
+        return F.struct(c["position"].alias("position"), c["name"].alias("name"), *(col.alias(name) for name, col in more.items()))
+
+    def decoded(c):
+        kind, value = decode_value(c["v"], c["t"])
+        return described(c, kind=kind, value=value)
+    # Step by step: inside one lambda, every mention of a value would look it up and type it again.
+    found = F.transform("cols", lambda c: described(c, v=F.element_at(F.col("_m"), c["name"])))
+    typed = F.transform(found, lambda c: described(c, v=c["v"], t=F.schema_of_variant(c["v"])))
+    return rec.select("dataset_id", "row_index", F.transform(typed, decoded).alias("cells"))
 
 
 def row_content() -> Column:
