@@ -11,7 +11,7 @@ from tabsight.operators import roles as R
 from tabsight.operators.report_text import report_sections
 from tabsight.plans import records_jobs as RJ
 from tabsight.plans.profile_jobs import candidate_columns_of
-from tabsight.session import cut_lineage
+from tabsight.session import cut_lineage, staged
 from tabsight.sources.records import decoded_records
 
 
@@ -20,6 +20,7 @@ class DatasetAnalysis:
 
     def __init__(self, decoded: DataFrame, columns: DataFrame):
         rp = RJ.RecordsProfile(decoded, columns)
+        self.decoded = rp.decoded
         self.roles = cut_lineage(rp.roles())
         ds = rp.dataset_rows(self.roles)
         self.quality = cut_lineage(ds.select(
@@ -31,7 +32,7 @@ class DatasetAnalysis:
         labelled = self.roles.join(headers.dropDuplicates(["scope", "ordinal"]), ["scope", "ordinal"], "left")
         slots = B.dataset_slots(self.roles, candidate_columns_of(labelled))
         self.names = cut_lineage(B.slot_names(slots))
-        self.wide = cut_lineage(B.analysis_rows(rp.cells, slots))
+        self.wide = staged(B.analysis_rows(rp.cells, slots), "analysis")
 
     def charts(self) -> DataFrame:
         return RC.rank_charts(B.chart_specs(self.wide, self.names))
