@@ -21,8 +21,8 @@ def finding_records(records: DataFrame, columns: DataFrame) -> DataFrame:
 
     A duplicate names the first record that it repeats, an outlier its number.
     """
-    decoded = REC.decoded_records(records, columns)
-    analysis = DatasetAnalysis(decoded, columns)
+    analysis = DatasetAnalysis(REC.decoded_records(records, columns), columns)
+    decoded = analysis.decoded
     found = cut_lineage(analysis.ranked_insights().select(
         F.col("table_name").alias("dataset_id"), "metric", F.coalesce(F.get("columns", F.lit(0)), F.lit("")).alias("column_name")))
     no_row, no_value = F.lit(None).cast("long").alias("first_row_index"), F.lit(None).cast("double").alias("value")
