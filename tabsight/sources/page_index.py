@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 from tabsight.session import scratch_path
 
 PART_ROWS = 100_000
+#: Ranges are cut by a sample that passes through the driver; from so many on, they grow with the table.
+RANGES = 200
+RANGE_ROWS = 1_000_000
+RANGE_PARTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -45,13 +49,20 @@ class SortedTable:
 def sorted_table(df: DataFrame, order: list[str], part_rows: int = PART_ROWS) -> SortedTable:
     """Store ``df`` sorted by ``order`` (ascending, nulls first) and then by its other columns, with an index.
 
-    Parts hold about ``part_rows`` rows, however often one key comes: the other
-    columns divide it, and only rows equal in all columns stay together.
+    Parts hold at most ``part_rows`` rows, however often one key comes.  Ranges of
+    the order are sorted and then cut into parts, so that many small parts need no
+    more ranges than a few large ones.
     """
     spark, path = df.sparkSession, scratch_path(df.sparkSession, "sorted")
     order = [*order, *(c for c in df.columns if c not in order)]
     columns = [F.col(f"`{c}`") for c in order]
-    parts = df.repartitionByRange(max(1, -(-df.count() // part_rows)), *columns).withColumn("_part", F.spark_partition_id())
+    rows = df.count()
+    ranges = max(1, min(-(-rows // part_rows), max(RANGES, rows // RANGE_ROWS)))
+    ordered = df.repartitionByRange(ranges, *columns).sortWithinPartitions(*columns)
+    # The id counts the rows of its range in the lower 33 bits.
+    within = F.floor(F.col("_part").bitwiseAND((1 << 33) - 1) / part_rows)
+    number = F.shiftright("_part", 33) * RANGE_PARTS + F.least(within, F.lit(RANGE_PARTS - 1))
+    parts = ordered.withColumn("_part", F.monotonically_increasing_id()).withColumn("_part", number.cast("int"))
     parts.write.partitionBy("_part").parquet(f"{path}/rows")
     sizes = spark.read.schema(parts.schema).parquet(f"{path}/rows").groupBy("_part").agg(F.count(F.lit(1)).alias("n_rows"))
     # One row for each part.
