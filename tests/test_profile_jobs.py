@@ -73,3 +73,12 @@ def test_pages_of_rows(spark, base):
     assert paging_jobs.preview_page_job(spark, base, offset=42).collect() == []
     with pytest.raises(ValueError):
         paging_jobs.preview_page_job(spark, base, limit=201)
+
+
+def test_samples_are_the_first_values_and_need_no_sorted_table(spark):
+    rows = [(i % 50, f"v{i:03d}", None if i % 3 else float(i)) for i in range(200)]
+    samples = jobs.sample_values_of(spark.createDataFrame(rows, "k int, v string, x double"), ["k", "v", "x"], 3)
+    assert samples._jdf.queryExecution().executedPlan().toString().count("TakeOrderedAndProject") == 3
+    assert {(r.column_name, r.sample_rank): r.value for r in samples.collect()} == {
+        ("k", 1): "0", ("k", 2): "0", ("k", 3): "0", ("v", 1): "v000", ("v", 2): "v050", ("v", 3): "v100",
+        ("x", 1): "0", ("x", 2): "150", ("x", 3): "51"}
