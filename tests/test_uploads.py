@@ -117,3 +117,11 @@ def test_salted_joins_keep_every_row(spark):
     small = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c")], "k long, w string")
     plain = sorted(tuple(r) for r in big.join(small, "k").select("k", "v", "w").collect())
     assert sorted(tuple(r) for r in lookup_join(big, small, ["k"], max_broadcast_rows=0).select("k", "v", "w").collect()) == plain
+
+
+def test_small_files_share_a_task(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    files = spark.range(16 * cores).selectExpr("id as file_id", "'a.csv' as file_name", "cast('a,b' as binary) as content")
+    assert U._files(files).rdd.getNumPartitions() == cores
+    monkeypatch.setattr(U, "BYTES_PER_BATCH", 3)
+    assert U._files(files).rdd.getNumPartitions() == 2 * cores
