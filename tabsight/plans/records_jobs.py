@@ -62,7 +62,7 @@ class RecordsProfile:
         fmts = (t.select("scope", "ordinal", "first_row", D.format_index(F.col("t")).alias("fmt"))
                  .groupBy("scope", "ordinal")
                  .agg(F.min_by("fmt", F.when(F.col("fmt").isNotNull(), F.col("first_row"))).alias("fmt")))
-        return S.column_stats(self.freq.drop("first_row"), self.meta(), fmts)
+        return S.column_stats(self.freq.drop("first_row"), self.meta(), cut_lineage(fmts))
 
     def roles(self) -> DataFrame:
         """Column roles; statistics are materialised once in the shared checkpoint folder.

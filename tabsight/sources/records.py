@@ -41,7 +41,7 @@ def column_lists(columns: DataFrame) -> DataFrame:
 def decoded_records(records: DataFrame, columns: DataFrame) -> DataFrame:
     """(dataset_id, row_index, cells array<struct<position,name,kind,value>>)."""
     rec = lookup_join(records.select("dataset_id", "row_index", "record"), column_lists(columns), ["dataset_id"])
-    rec = rec.withColumn("_m", F.from_json(F.col("record"), "map<string,variant>"))
+    parsed = F.from_json(F.col("record"), "map<string,variant>")
 
     def described(c, **more):
         return F.struct(c["position"].alias("position"), c["name"].alias("name"), *(col.alias(name) for name, col in more.items()))
@@ -50,7 +50,8 @@ def decoded_records(records: DataFrame, columns: DataFrame) -> DataFrame:
         kind, value = decode_value(c["v"], c["t"])
         return described(c, kind=kind, value=value)
     # Step by step: inside one lambda, every mention of a value would look it up and type it again.
-    found = F.transform("cols", lambda c: described(c, v=F.element_at(F.col("_m"), c["name"])))
+    # The parsed record is handed over as an array's element; named inside the columns' lambda, it would be parsed for each column.
+    found = F.flatten(F.transform(F.array(parsed), lambda m: F.transform("cols", lambda c: described(c, v=F.element_at(m, c["name"])))))
     typed = F.transform(found, lambda c: described(c, v=c["v"], t=F.schema_of_variant(c["v"])))
     return rec.select("dataset_id", "row_index", F.transform(typed, decoded).alias("cells"))
 

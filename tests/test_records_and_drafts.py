@@ -27,6 +27,15 @@ def test_decode_kinds_and_alignment(spark):
     ]
 
 
+def test_a_record_is_parsed_once_for_all_its_columns(spark):
+    records = spark.createDataFrame([("ds1", 0, '{"a": 5, "b": "x"}')], "dataset_id string, row_index long, record string")
+    columns = spark.createDataFrame([("ds1", 0, "a"), ("ds1", 1, "b")], "dataset_id string, position int, name string")
+    plan = REC.decoded_records(records, columns)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+    # A lookup in the parsed record, not one that parses it first.
+    assert "element_at(" in plan and "element_at(from_json(" not in plan
+
+
 def test_rewrite_verdicts(spark):
     # Paragraphs and rewrites are made up for this test.
     drafts = spark.createDataFrame([
