@@ -14,6 +14,7 @@ from tabsight.operators import ordered as O
 from tabsight.operators import roles as R
 from tabsight.operators import sequence as Q
 from tabsight.operators import stats as S
+from tabsight.operators.joins import lookup_join
 from tabsight.sources import records as REC
 from tabsight.sources import sinks
 from tabsight.session import cut_lineage, staged
@@ -76,7 +77,8 @@ class RecordsProfile:
                         & F.coalesce(F.col("all_integral"), F.lit(False))).select("scope", "ordinal")
         if cand.limit(1).count() == 0:
             return R.column_warning_codes(R.infer_roles(st.withColumn("monotonic", F.lit(None).cast("boolean"))))
-        cells = self.cells.join(cand, ["scope", "ordinal"], "left_semi")
+        # Written once: the identifier test reads them several times.
+        cells = staged(lookup_join(self.cells.select("scope", "ordinal", "row_index", "key"), cand, ["scope", "ordinal"], "left_semi"), "identifiers")
         mono = Q.monotonic_long(cells, ["scope", "ordinal"], "row_index",
                                 V.parse_number_text(V.trimmed(F.col("key"))))
         mono = mono.select("scope", "ordinal", (F.col("increasing") | F.col("decreasing")).alias("monotonic"))

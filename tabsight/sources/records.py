@@ -50,8 +50,8 @@ def decoded_records(records: DataFrame, columns: DataFrame) -> DataFrame:
         kind, value = decode_value(c["v"], c["t"])
         return described(c, kind=kind, value=value)
     # Step by step: inside one lambda, every mention of a value would look it up and type it again.
-    # The parsed record is handed over as an array's element; named inside the columns' lambda, it would be parsed for each column.
-    found = F.flatten(F.transform(F.array(parsed), lambda m: F.transform("cols", lambda c: described(c, v=F.element_at(m, c["name"])))))
+    # Each column is paired with the parsed record; named inside the lambda, the record would be parsed for each column.
+    found = F.zip_with("cols", F.array_repeat(parsed, F.size("cols")), lambda c, m: described(c, v=F.element_at(m, c["name"])))
     typed = F.transform(found, lambda c: described(c, v=c["v"], t=F.schema_of_variant(c["v"])))
     return rec.select("dataset_id", "row_index", F.transform(typed, decoded).alias("cells"))
 

@@ -45,3 +45,10 @@ def test_monotonic_compares_large_integers_exactly(spark):
     df = spark.createDataFrame(rows, "o long, down long, up long, same long")
     got = {r.label: (r.increasing, r.decreasing) for r in Q.monotonic_wide(df, ["o"], {c: F.col(c) for c in df.columns[1:]}).collect()}
     assert got == {"down": (False, True), "up": (True, False), "same": (True, True)}
+
+
+def test_summaries_of_many_columns_are_chained_without_python_for_each(spark):
+    df = spark.range(20).selectExpr("'a' as scope", "cast(id % 3 as int) as ordinal", "id as row_index", "cast(id as double) as v")
+    flags = Q.monotonic_long(df, ["scope", "ordinal"], "row_index", F.col("v"), partitions=4)
+    assert "FlatMapGroupsInPandas" not in flags._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.increasing, r.decreasing) for r in flags.collect()} == {(True, False)}
