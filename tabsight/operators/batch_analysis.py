@@ -2,9 +2,9 @@
 
 Each dataset's candidate columns are chosen from its column profile as
 data: a small "slot" table maps (dataset, column) to roles such as the
-first metric (m0), the second dimension (d1) or the first date (t0).  The
-stored cells of slotted columns are pivoted into one analysis row per
-record, and the keyed chart and insight operators then run grouped by
+first metric (m0), the second dimension (d1) or the first date (t0).  Each
+record picks the values of its slotted columns into one analysis row, where
+it lies, and the keyed chart and insight operators then run grouped by
 dataset, so no dataset is processed on its own and none is gathered into a
 single task.
 """
@@ -20,7 +20,7 @@ from tabsight.operators import charts as K
 from tabsight.operators import insights as I
 from tabsight.operators.cells import union_all
 from tabsight.operators.joins import lookup_join
-from tabsight.session import union_materialized
+from tabsight.session import staged, union_materialized
 from tabsight.operators.wording import EXPLANATION, RECOMMENDATION
 from tabsight.operators.recommend import DATA_SCHEMA, chart_point, compared, points_in_order, varies
 
@@ -28,7 +28,8 @@ KEYS = ["scope"]
 METRIC_SLOTS = [f"m{i}" for i in range(8)]
 # Metrics whose outliers and distribution are looked at.
 METRIC_SLOTS_SHAPED = [f"m{i}_num" for i in range(4)]
-SLOTS = ["t0"] + METRIC_SLOTS + ["d0", "d1", "box", "sp", "ss"]
+DIMENSION_SLOTS = ["d0", "d1", "box", "sp", "ss"]
+SLOTS = ["t0"] + METRIC_SLOTS + DIMENSION_SLOTS
 CHART_KEY = "struct<chart_type:string,x:string,y:string,grp:string>"
 
 
@@ -61,16 +62,22 @@ def slot_names(slots: DataFrame) -> DataFrame:
     return slots.groupBy("scope").pivot("slot", SLOTS).agg(F.first("column_name"))
 
 
-def analysis_rows(cells: DataFrame, slots: DataFrame) -> DataFrame:
-    """One row per stored record: {slot}_num, {slot}_txt and {slot}_day columns."""
-    j = lookup_join(cells.select("scope", "ordinal", "row_index", "key"),
-                    slots.select("scope", "ordinal", "slot", "fmt"), ["scope", "ordinal"])
-    t = V.trimmed(F.col("key"))
-    v = j.select("scope", "row_index", "slot", V.parse_number_text(t).alias("num"), F.col("key").alias("txt"),
-                 F.to_date(D.parse_dynamic(t, F.coalesce(F.col("fmt"), F.lit(D.ISO_DAY)))).alias("day"))
-    wide = v.groupBy("scope", "row_index").pivot("slot", SLOTS).agg(
-        F.first("num").alias("num"), F.first("txt").alias("txt"), F.first("day").alias("day"))
-    return wide
+def analysis_rows(decoded: DataFrame, slots: DataFrame) -> DataFrame:
+    """One row per stored record of each dataset with slots: ``t0_day``, metrics as {slot}_num, dimensions as {slot}_txt."""
+    places = slots.groupBy(F.col("scope").alias("dataset_id")).agg(
+        *(F.max(F.when(F.col("slot") == s, F.col("ordinal"))).alias(s) for s in SLOTS),
+        F.max(F.when(F.col("slot") == "t0", F.col("fmt"))).alias("fmt"))
+    rows = lookup_join(decoded.select("dataset_id", "row_index", "cells"), places, ["dataset_id"])
+
+    def text(slot):
+        at = F.array_position(F.col("cells.position"), F.col(slot)).cast("int")
+        return F.get("cells", at - 1)["value"]
+    # Metrics and the date are trimmed once here, as each parser looks at its text twice.
+    texts = rows.select(F.col("dataset_id").alias("scope"), "row_index", "fmt",
+                        *(V.trimmed(text(s)).alias(s) for s in ["t0", *METRIC_SLOTS]), *(text(s).alias(f"{s}_txt") for s in DIMENSION_SLOTS))
+    day = F.to_date(D.parse_dynamic(F.col("t0"), F.coalesce("fmt", F.lit(D.ISO_DAY))))
+    return texts.select("scope", "row_index", day.alias("t0_day"), *(V.parse_number_text(F.col(s)).alias(f"{s}_num") for s in METRIC_SLOTS),
+                        *(f"{s}_txt" for s in DIMENSION_SLOTS))
 
 
 def _label(col: Column) -> Column:
@@ -238,7 +245,8 @@ def insights(wide: DataFrame, names: DataFrame, roles: DataFrame, quality: DataF
                         RECOMMENDATION["segments"],
                         F.array(_ck("box_plot", n("d0"), n("m0")), _ck("bar", n("d0"), n("m0"))), (("highest mean", "highest_mean"), ("lowest mean", "lowest_mean"))))
     metrics = METRIC_SLOTS_SHAPED
-    freq = I.metric_frequencies(wide, metrics, keys=KEYS)
+    # Written once: the shapes, quartiles and outliers each read them.
+    freq = staged(I.metric_frequencies(wide, metrics, keys=KEYS), "metric_values")
     shapes = I.metric_shapes(freq, keys=KEYS)
     o = I.iqr_outliers(wide, None, metrics, shapes=shapes, freq=freq, keys=KEYS).where("flagged")
     o = o.withColumn("_r", F.row_number().over(Window.partitionBy("table_name").orderBy("pos"))).where(F.col("_r") <= 2)

@@ -30,9 +30,9 @@ class DatasetAnalysis:
         # Business terms are looked for in the headers as uploaded, too.
         headers = columns.select(F.col("dataset_id").alias("scope"), F.col("position").cast("int").alias("ordinal"), F.col("original_name").alias("label"))
         labelled = self.roles.join(headers.dropDuplicates(["scope", "ordinal"]), ["scope", "ordinal"], "left")
-        slots = B.dataset_slots(self.roles, candidate_columns_of(labelled))
+        slots = cut_lineage(B.dataset_slots(self.roles, candidate_columns_of(labelled)))
         self.names = cut_lineage(B.slot_names(slots))
-        self.wide = staged(B.analysis_rows(rp.cells, slots), "analysis")
+        self.wide = staged(B.analysis_rows(rp.decoded, slots), "analysis")
 
     def charts(self) -> DataFrame:
         return RC.rank_charts(B.chart_specs(self.wide, self.names))

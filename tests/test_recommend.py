@@ -4,10 +4,13 @@ import json
 
 from pyspark.sql import functions as F
 
+from tabsight.operators import batch_analysis as B
 from tabsight.operators import recommend as RC
 from tabsight.operators.profile import TableProfile
 from tabsight.plans.dataset_report_jobs import chart_recommend_job, insight_generate_job
 from tabsight.plans.profile_jobs import candidate_columns_of
+from tabsight.plans.records_jobs import RecordsProfile
+from tabsight.sources.records import decoded_records
 
 PLANS = ["basic", "plus", "pro"]
 
@@ -66,6 +69,26 @@ def test_stored_datasets(spark, tmp_path):
     assert (share.value, share.severity, share["columns"], share.rows_affected) == (75.0, "high", ["region"], 40)
 
 
+def test_records_pick_their_analysis_values_in_place(spark):
+    records = spark.createDataFrame([("a", 0, '{"x": " 5 ", "y": "2024-03-01", "z": "up"}'), ("a", 1, '{"x": "n/a"}'), ("b", 0, '{"x": 1}')],
+                                    "dataset_id string, row_index long, record string")
+    columns = spark.createDataFrame([("a", 2, "x"), ("a", 5, "y"), ("a", 7, "z"), ("b", 0, "x")], "dataset_id string, position int, name string")
+    slots = spark.createDataFrame([("a", "m0", 2, None), ("a", "t0", 5, 1), ("a", "d0", 7, None), ("a", "box", 7, None)], "scope string, slot string, ordinal int, fmt int")
+    rows = B.analysis_rows(decoded_records(records, columns), slots)
+    got = [(r.row_index, r.m0_num, str(r.t0_day), r.d0_txt, r.box_txt, r.m1_num, r.sp_txt) for r in rows.orderBy("row_index").collect()]
+    assert got == [(0, 5.0, "2024-03-01", "up", "up", None, None), (1, None, "None", None, None, None, None)]
+    # Only the lists of columns and slots are grouped, never the records.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 2
+
+
+def test_duplicate_records_know_missing_values_by_their_place(spark):
+    records = spark.createDataFrame([("a", i, r) for i, r in enumerate(['{"x": "1"}', '{"y": "1"}', '{"x": 1}', '{"x": "1", "y": null}'])],
+                                    "dataset_id string, row_index long, record string")
+    columns = spark.createDataFrame([("a", 0, "x"), ("a", 1, "y")], "dataset_id string, position int, name string")
+    counts = RecordsProfile(decoded_records(records, columns), columns).row_counts().first()
+    assert (counts.row_count, counts.duplicate_rows) == (4, 1)
+
+
 def test_profile_of_an_empty_table(spark):
     p = TableProfile(spark.createDataFrame([], "a string, b double, c long"), "none", [])
     rows = [(r.column_name, r.row_count, r.missing_count, r.unique_count, r.inferred_type, r.role) for r in p.roles.orderBy("ordinal").collect()]
