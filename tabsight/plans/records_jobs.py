@@ -86,7 +86,7 @@ class RecordsProfile:
 
     def row_counts(self) -> DataFrame:
         """(dataset_id, row_count, duplicate_rows): duplicates equal an earlier row in every column value."""
-        groups = self.decoded.groupBy("dataset_id", F.md5(REC.row_content()).alias("sig")).agg(F.count(F.lit(1)).alias("g"))
+        groups = self.decoded.groupBy("dataset_id", *REC.row_print()).agg(F.count(F.lit(1)).alias("g"))
         return groups.groupBy("dataset_id").agg(F.sum("g").alias("row_count"), F.sum(F.col("g") - 1).alias("duplicate_rows"))
 
     def dataset_rows(self, roles: DataFrame) -> DataFrame:

@@ -61,6 +61,14 @@ def row_content() -> Column:
     return F.to_json(F.transform("cells", lambda c: F.struct(c["kind"], c["value"])))
 
 
+def row_print() -> list[Column]:
+    """128 bits of hash under which equal decoded rows of a dataset meet.
+
+    A hash passes over nulls; the kinds tell which values are missing.
+    """
+    return [F.xxhash64(F.lit(seed), F.col("cells.kind"), F.col("cells.value")).alias(f"_print{seed}") for seed in (1, 2)]
+
+
 def record_cells(decoded: DataFrame) -> DataFrame:
     """(dataset_id, row_index, position, name, value, kind) long form."""
     return decoded.select("dataset_id", "row_index", F.explode("cells").alias("c")).select(

@@ -85,8 +85,10 @@ def test_duplicate_records_know_missing_values_by_their_place(spark):
     records = spark.createDataFrame([("a", i, r) for i, r in enumerate(['{"x": "1"}', '{"y": "1"}', '{"x": 1}', '{"x": "1", "y": null}'])],
                                     "dataset_id string, row_index long, record string")
     columns = spark.createDataFrame([("a", 0, "x"), ("a", 1, "y")], "dataset_id string, position int, name string")
-    counts = RecordsProfile(decoded_records(records, columns), columns).row_counts().first()
-    assert (counts.row_count, counts.duplicate_rows) == (4, 1)
+    counts = RecordsProfile(decoded_records(records, columns), columns).row_counts()
+    assert (counts.first().row_count, counts.first().duplicate_rows) == (4, 1)
+    # Records are compared by hashes of their values, without writing each one as text.
+    assert "StructsToJson" not in counts._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_profile_of_an_empty_table(spark):
