@@ -66,16 +66,16 @@ def analysis_rows(decoded: DataFrame, slots: DataFrame) -> DataFrame:
     """One row per stored record of each dataset with slots: ``t0_day``, metrics as {slot}_num, dimensions as {slot}_txt."""
     places = slots.groupBy(F.col("scope").alias("dataset_id")).agg(
         *(F.max(F.when(F.col("slot") == s, F.col("ordinal"))).alias(s) for s in SLOTS),
-        F.max(F.when(F.col("slot") == "t0", F.col("fmt"))).alias("fmt"))
+        F.coalesce(F.max(F.when(F.col("slot") == "t0", F.col("fmt"))), F.lit(D.ISO_DAY)).alias("fmt"))
     rows = lookup_join(decoded.select("dataset_id", "row_index", "cells"), places, ["dataset_id"])
 
     def text(slot):
         at = F.array_position(F.col("cells.position"), F.col(slot)).cast("int")
-        return F.get("cells", at - 1)["value"]
+        return F.get("cells.value", at - 1)
     # Metrics and the date are trimmed once here, as each parser looks at its text twice.
     texts = rows.select(F.col("dataset_id").alias("scope"), "row_index", "fmt",
                         *(V.trimmed(text(s)).alias(s) for s in ["t0", *METRIC_SLOTS]), *(text(s).alias(f"{s}_txt") for s in DIMENSION_SLOTS))
-    day = F.to_date(D.parse_dynamic(F.col("t0"), F.coalesce("fmt", F.lit(D.ISO_DAY))))
+    day = F.to_date(D.parse_dynamic(F.col("t0"), F.col("fmt")))
     return texts.select("scope", "row_index", day.alias("t0_day"), *(V.parse_number_text(F.col(s)).alias(f"{s}_num") for s in METRIC_SLOTS),
                         *(f"{s}_txt" for s in DIMENSION_SLOTS))
 

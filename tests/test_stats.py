@@ -2,11 +2,17 @@
 
 import math
 import random
+import re
 
 import pandas as pd
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tabsight.functions import values as V
+from tabsight.operators import batch_analysis as B
 from tabsight.operators import profile as P
 from tabsight.operators import roles as R
+from tabsight.operators import stats as S
 
 
 def _brute_skew(xs):
@@ -80,3 +86,41 @@ def test_identifiers_need_25_numbers_not_rows(spark):
 
     assert role(20, 30) == "metric"
     assert role(25, 30) == "id"
+
+
+def longest_method(df, capsys):
+    """Bytes of the longest method that Spark generates for a query."""
+    spark = df.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        capsys.readouterr()
+        df.select("*").explain("codegen")
+        return max(int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_statistics_are_compiled(spark, monkeypatch, capsys):
+    """The JVM only interprets methods of more than 8000 bytes, which takes several times as long."""
+    aggregated = []
+    monkeypatch.setattr(S, "cut_lineage", lambda df: aggregated.append(df) or df)
+    freq = spark.range(9).selectExpr("'t' scope", "int(id % 2) ordinal", "string(id) key", "'string' cell_kind", "id cnt")
+    meta = spark.createDataFrame([("t", 0, "a", "string", "string"), ("t", 1, "b", "number", "double")], "scope string, ordinal int, column_name string, kind string, dtype string")
+    S.column_stats(freq, meta, spark.range(2).selectExpr("'t' scope", "int(id) ordinal", "int(id) fmt"), one_table=True)
+    assert longest_method(aggregated[0], capsys) < 8000
+
+
+def test_analysis_rows_are_compiled(spark, capsys):
+    cell = "named_struct('position', int(id), 'name', 'a', 'kind', 'string', 'value', string(id))"
+    decoded = spark.range(9).selectExpr("string(id) dataset_id", "id row_index", f"array({cell}) cells")
+    slots = spark.range(9).selectExpr("string(id) scope", "'m0' slot", "int(id) ordinal", "'a' column_name", "int(null) fmt")
+    assert longest_method(B.analysis_rows(decoded, slots), capsys) < 8000
+
+
+def test_length_of_numbers_with_exponents(spark):
+    numbers = [1.5e-7, -1.5e-7, 1e7, -1e10, 12345678.9, -12345678.25, 1e22, 5e-324, 1.7976931348623157e308, 0.5, -2.0, float("inf")]
+    key = V.exact_key(F.col("x"), T.DoubleType())
+    shown = spark.createDataFrame([(x,) for x in numbers], "x double").select(
+        V.display_length(key, F.lit("number"), F.lit("double")).alias("length"), F.length(V.double_text(F.col("x"))).alias("expected")).collect()
+    assert [r.length for r in shown] == [r.expected for r in shown]
